@@ -18,12 +18,14 @@ GEOCODED_COLUMNS = [*STORE_COLUMNS, "full_address", "latitude", "longitude"]
 def distinct_stores(stores: DataFrame) -> DataFrame:
     """One row per zero-padded store id.
 
-    Rows of one store are expected to agree; when they do not, the smallest
-    row is taken, which keeps the choice deterministic.
+    Rows of one store are expected to agree; when they do not, the row with
+    the fewest missing fields wins, then the smallest, so the choice is
+    deterministic and prefers complete addresses.
     """
     padded = stores.withColumn("location_id", pad_id("location_id"))
     rest = [c for c in STORE_COLUMNS if c != "location_id"]
-    picked = padded.groupBy("location_id").agg(F.min(F.struct(*rest)).alias("_s"))
+    missing = sum(F.col(c).isNull().cast("int") for c in rest)
+    picked = padded.groupBy("location_id").agg(F.min(F.struct(missing.alias("_missing"), *rest)).alias("_s"))
     return picked.select("location_id", *[F.col(f"_s.{c}").alias(c) for c in rest])
 
 
