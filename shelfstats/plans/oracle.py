@@ -179,3 +179,287 @@ rates AS (
 )"""
 
 PROCESS_CENSUS_SQL = f"WITH {CENSUS_COUNTS_CTE},{CENSUS_RATES_CTE}\nSELECT * FROM rates"
+
+_FIRST_ITEM = "body.data[i].items[1]"
+
+FLATTEN_PRODUCT_PAGES_SQL = f"""
+WITH x AS (
+  SELECT request_seq, location_id, term, page, date_retrieved, body,
+    generate_subscripts(body.data, 1) AS i
+  FROM product_pages WHERE status = 200 AND body IS NOT NULL
+)
+SELECT request_seq, CAST(i - 1 AS INTEGER) AS position, location_id, term, page, date_retrieved,
+  COALESCE(body.data[i].productId, 'Unknown') AS product_id,
+  COALESCE(body.data[i].upc, 'Unknown') AS upc,
+  COALESCE(body.data[i].brand, 'Unknown') AS brand,
+  COALESCE(body.data[i].description, 'Unknown') AS description,
+  COALESCE(array_to_string(body.data[i].categories, ', '), '') AS category,
+  COALESCE({_FIRST_ITEM}.price.regular, 0.0) AS regular_price,
+  COALESCE({_FIRST_ITEM}.price.promo, 0.0) AS promo_price,
+  COALESCE({_FIRST_ITEM}.inventory.stockLevel, 'Unknown') AS stock_level,
+  COALESCE({_FIRST_ITEM}.size, 'Unknown') AS size,
+  COALESCE({_FIRST_ITEM}.soldBy, 'Unknown') AS sold_by
+FROM x"""
+
+FLATTEN_LOCATION_PAGES_SQL = """
+WITH x AS (
+  SELECT request_seq, search_zip, body, generate_subscripts(body.data, 1) AS i
+  FROM location_pages WHERE status = 200 AND body IS NOT NULL
+)
+SELECT request_seq, CAST(i - 1 AS INTEGER) AS position, search_zip,
+  body.data[i].locationId AS location_id,
+  COALESCE(body.data[i].name, 'unknown') AS store_name,
+  COALESCE(body.data[i].storeNumber, 'unknown') AS store_number,
+  COALESCE(body.data[i].chain, 'unknown') AS chain_name,
+  COALESCE(body.data[i].divisionNumber, 'unknown') AS division_number,
+  COALESCE(body.data[i].address.addressLine1, 'Unknown') AS address,
+  COALESCE(body.data[i].address.city, 'Unknown') AS city,
+  COALESCE(body.data[i].address.state, 'Unknown') AS state,
+  body.data[i].geolocation.latitude AS latitude,
+  body.data[i].geolocation.longitude AS longitude
+FROM x"""
+
+FLATTEN_GEOCODES_SQL = f"WITH {GEOCODED_STORES_CTE}\nSELECT full_address, latitude, longitude, zip_code FROM geo"
+
+STORES_NEEDING_GEOCODES_SQL = f"""WITH {GEOCODED_STORES_CTE}
+SELECT location_id, full_address FROM gstores
+WHERE full_address NOT IN (SELECT full_address FROM geocodes WHERE full_address IS NOT NULL)"""
+
+PAGE_COVERAGE_SQL = """
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, COALESCE(len(body.data), 0) AS n,
+      row_number() OVER (PARTITION BY location_id, term, date_retrieved, page ORDER BY request_seq) AS rn
+    FROM product_pages) WHERE rn = 1
+),
+agg AS (
+  SELECT location_id, term, date_retrieved,
+    CAST(count(*) FILTER (WHERE status = 200) AS BIGINT) AS pages_ok,
+    CAST(COALESCE(sum(n) FILTER (WHERE status = 200), 0) AS BIGINT) AS products,
+    max(body.meta.pagination.total) FILTER (WHERE status = 200) AS reported_total,
+    bool_or(status <> 200) AS failed,
+    COALESCE(bool_or(status = 200 AND n < 50), false) AS short_page
+  FROM firsts GROUP BY ALL
+)
+SELECT location_id, term, date_retrieved, pages_ok, products, reported_total, failed,
+  (NOT failed) AND (COALESCE(products >= reported_total, false) OR short_page) AS complete
+FROM agg"""
+
+_LEDGER_AS_OF = "(SELECT max(date_retrieved) + 1 FROM product_pages)"
+
+REFRESHED_LEDGER_CTE = f"""
+lrows AS (
+  SELECT {_pad('location_id')} AS location_id, last_retrieved_date, successful_calls, needs_data, ingest_seq
+  FROM fetch_ledger
+),
+llast AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY ingest_seq DESC) AS rn FROM lrows)
+  WHERE rn = 1
+),
+refreshed AS (
+  SELECT location_id, last_retrieved_date, successful_calls,
+    (d IS NULL OR date_diff('day', d, {_LEDGER_AS_OF}) >= 7) AS needs_data, ingest_seq
+  FROM (
+    SELECT *, CASE WHEN regexp_full_match(last_retrieved_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+      THEN CAST(try_strptime(last_retrieved_date, '%Y-%m-%d') AS DATE) END AS d
+    FROM llast)
+),
+seeded AS (
+  SELECT * FROM refreshed
+  UNION ALL
+  SELECT DISTINCT {_pad('location_id')} AS location_id, CAST(NULL AS VARCHAR), CAST(0 AS BIGINT), true, CAST(NULL AS BIGINT)
+  FROM stores
+  WHERE location_id IS NOT NULL
+    AND {_pad('location_id')} NOT IN (SELECT location_id FROM refreshed)
+)"""
+
+REFRESH_LEDGER_SQL = f"WITH {REFRESHED_LEDGER_CTE}\nSELECT * FROM refreshed"
+
+SEED_LEDGER_SQL = f"WITH {REFRESHED_LEDGER_CTE}\nSELECT * FROM seeded"
+
+REFRESH_BATCH_SQL = f"""WITH {REFRESHED_LEDGER_CTE}
+SELECT location_id, CAST(batch_rank AS INTEGER) AS batch_rank, backlog FROM (
+  SELECT location_id,
+    row_number() OVER (ORDER BY ingest_seq ASC NULLS LAST, location_id) AS batch_rank,
+    CAST(count(*) OVER () AS BIGINT) AS backlog
+  FROM seeded WHERE needs_data)
+WHERE batch_rank <= 10"""
+
+RECORD_FETCHES_SQL = f"""WITH {REFRESHED_LEDGER_CTE},
+fetches AS (
+  SELECT location_id, CAST(count(*) AS BIGINT) AS n, max(date_retrieved) AS last
+  FROM (SELECT DISTINCT {_pad('location_id')} AS location_id, date_retrieved FROM product_pages WHERE status = 200)
+  GROUP BY location_id
+)
+SELECT r.location_id,
+  CASE WHEN f.n > 0 THEN strftime(f.last, '%Y-%m-%d') ELSE r.last_retrieved_date END AS last_retrieved_date,
+  CAST(r.successful_calls + COALESCE(f.n, 0) AS BIGINT) AS successful_calls,
+  r.needs_data, r.ingest_seq
+FROM refreshed r LEFT JOIN fetches f ON r.location_id = f.location_id"""
+
+SEARCH_CANDIDATES_CTE = f"""
+zips AS (SELECT zip_code, max(total_population) AS total_population FROM counts GROUP BY zip_code),
+positioned AS (SELECT *, row_number() OVER (ORDER BY zip_code) - 1 AS p FROM zips),
+searched AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(z, '[0-9]{{1,4}}') THEN lpad(z, 5, '0') ELSE z END AS zip_code
+  FROM (SELECT {_strip('line')} AS z FROM searched_zips) WHERE z <> ''
+),
+candidates AS (
+  SELECT zip_code, total_population,
+    row_number() OVER (ORDER BY zip_code) AS r,
+    CAST(CASE WHEN COALESCE(total_population, 0) > 100000 THEN 15
+         WHEN COALESCE(total_population, 0) > 50000 THEN 25
+         WHEN COALESCE(total_population, 0) > 20000 THEN 50 ELSE 100 END AS INTEGER) AS radius
+  FROM positioned p
+  WHERE p.p % 3 = 0 AND NOT EXISTS (SELECT 1 FROM searched s WHERE s.zip_code = p.zip_code)
+)"""
+
+PLAN_STORE_SEARCH_SQL = f"""WITH {CENSUS_COUNTS_CTE},{SEARCH_CANDIDATES_CTE}
+SELECT zip_code, CAST(r AS INTEGER) AS plan_rank, total_population, radius FROM candidates WHERE r <= 2000"""
+
+DISCOVERY_ROUNDS_SQL = f"""WITH {CENSUS_COUNTS_CTE},{SEARCH_CANDIDATES_CTE}
+SELECT zip_code, CAST((r - 1) // 2000 + 1 AS INTEGER) AS round, radius FROM candidates"""
+
+SEARCHED_ZIP_SET_SQL = f"""
+SELECT DISTINCT CASE WHEN regexp_full_match(z, '[0-9]{{1,4}}') THEN lpad(z, 5, '0') ELSE z END AS zip_code
+FROM (SELECT {_strip('line')} AS z FROM searched_zips) WHERE z <> ''"""
+
+STORE_COVERAGE_GAPS_SQL = f"""WITH {CENSUS_COUNTS_CTE},{CENSUS_RATES_CTE},{GEOCODED_STORES_CTE}
+SELECT zip_code, total_population,
+  CAST(CASE WHEN total_population > 100000 THEN 15 WHEN total_population > 50000 THEN 25
+       WHEN total_population > 20000 THEN 50 ELSE 100 END AS INTEGER) AS radius
+FROM rates r
+WHERE total_population > 0
+  AND NOT EXISTS (SELECT 1 FROM gstores g WHERE g.zip_code = r.zip_code)"""
+
+ID_LENGTH_PROFILE_SQL = """
+SELECT CAST(length(COALESCE(location_id, 'nan')) AS INTEGER) AS id_length, CAST(count(*) AS BIGINT) AS row_count
+FROM price_observations GROUP BY 1"""
+
+STORE_PRODUCT_PAIRS_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT CAST(count(*) AS BIGINT) AS pair_count FROM (SELECT DISTINCT location_id, product_id FROM active)"""
+
+REPEAT_PROFILE_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE},
+pairs AS (SELECT location_id, product_id, CAST(count(*) AS DOUBLE) AS n FROM active GROUP BY ALL)
+SELECT CAST(count(n) AS BIGINT) AS pairs, avg(n) AS mean, stddev_samp(n) AS std, min(n) AS min,
+  quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3, max(n) AS max
+FROM pairs"""
+
+CLEANING_STAGE_COUNTS_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT a.rows_in, b.rows_after_inactive, c.rows_after_dedup,
+  b.rows_after_inactive - c.rows_after_dedup AS duplicate_rows
+FROM (SELECT CAST(count(*) AS BIGINT) AS rows_in FROM price_observations) a,
+     (SELECT CAST(count(*) AS BIGINT) AS rows_after_inactive FROM active) b,
+     (SELECT CAST(count(*) AS BIGINT) AS rows_after_dedup FROM clean) c"""
+
+DUPLICATE_FETCH_REPORT_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT * FROM (
+  SELECT product_id, location_id, date_retrieved, CAST(count(*) AS BIGINT) AS n_rows,
+    CAST(count(DISTINCT regular_price) AS BIGINT) AS n_prices, min(ingest_seq) AS kept_ingest_seq
+  FROM active GROUP BY ALL)
+WHERE n_rows > 1"""
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR {_strip(x)} = '')"
+
+
+def _bad(x: str) -> str:
+    return f"({x} IS NOT NULL AND {_strip(x)} <> '' AND NOT regexp_full_match({_strip(x)}, {_DECIMAL}))"
+
+
+VALIDATE_OBSERVATIONS_SQL = f"""
+SELECT DISTINCT ingest_seq, location_id, reason FROM (
+  SELECT ingest_seq, location_id, 'bad_price' AS reason FROM price_observations
+    WHERE {_bad('regular_price')} OR {_bad('promo_price')}
+  UNION ALL
+  SELECT ingest_seq, location_id, 'missing_price' FROM price_observations WHERE {_blank('regular_price')}
+  UNION ALL
+  SELECT ingest_seq, location_id, 'missing_date' FROM price_observations WHERE date_retrieved IS NULL
+  UNION ALL
+  SELECT ingest_seq, location_id, 'no_quantity' FROM price_observations
+    WHERE {_blank('size')} OR NOT regexp_matches(size, '[0-9]')
+)"""
+
+LATE_OBSERVATION_REPORT_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT ingest_seq, {_pad('location_id')} AS location_id, date_retrieved FROM price_observations
+),
+prior AS (
+  SELECT *, max(date_retrieved) OVER (ORDER BY ingest_seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_date
+  FROM rows
+)
+SELECT ingest_seq, location_id, date_retrieved, prior_max_date,
+  CAST(date_diff('day', date_retrieved, prior_max_date) AS INTEGER) AS days_late
+FROM prior
+WHERE date_retrieved IS NOT NULL AND date_diff('day', date_retrieved, prior_max_date) >= 7"""
+
+LEDGER_ANOMALIES_SQL = f"""
+WITH l AS (SELECT DISTINCT {_pad('location_id')} AS location_id, last_retrieved_date, ingest_seq FROM fetch_ledger),
+latest AS (SELECT location_id, max(ingest_seq) AS m FROM l GROUP BY location_id),
+known AS (SELECT DISTINCT {_pad('location_id')} AS location_id FROM stores),
+flags AS (
+  SELECT l.ingest_seq, l.location_id,
+    (last_retrieved_date IS NULL OR trim(last_retrieved_date) = '' OR last_retrieved_date = 'nan') AS missing,
+    CASE WHEN regexp_full_match(last_retrieved_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+      THEN CAST(try_strptime(last_retrieved_date, '%Y-%m-%d') AS DATE) END AS d,
+    k.location_id IS NULL AS unknown, l.ingest_seq < t.m AS superseded
+  FROM l LEFT JOIN latest t ON l.location_id = t.location_id LEFT JOIN known k ON l.location_id = k.location_id
+)
+SELECT ingest_seq, location_id, 'missing_date' AS issue FROM flags WHERE missing
+UNION ALL SELECT ingest_seq, location_id, 'bad_date' FROM flags WHERE NOT missing AND d IS NULL
+UNION ALL SELECT ingest_seq, location_id, 'unknown_store' FROM flags WHERE unknown
+UNION ALL SELECT ingest_seq, location_id, 'superseded' FROM flags WHERE superseded"""
+
+WEEKLY_CATEGORY_PRICES_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT product_category, CAST(date_trunc('week', date_retrieved) AS DATE) AS week_start,
+  CAST(count(*) AS BIGINT) AS observations, avg(price_per_unit) AS avg_unit_price,
+  avg(CASE WHEN promo_price > 0 THEN 1.0 ELSE 0.0 END) AS promo_share,
+  CAST(count(DISTINCT location_id) AS BIGINT) AS stores
+FROM clean WHERE date_retrieved IS NOT NULL GROUP BY ALL"""
+
+PROMO_DEPTH_BY_CATEGORY_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT product_category, CAST(date_trunc('week', date_retrieved) AS DATE) AS week_start,
+  CAST(count(*) AS BIGINT) AS promo_rows, avg((regular_price - promo_price) / regular_price) AS avg_discount
+FROM clean WHERE date_retrieved IS NOT NULL AND regular_price > 0 AND promo_price > 0 GROUP BY ALL"""
+
+PRICE_CHANGE_EVENTS_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT product_id, location_id, date_retrieved, ingest_seq, previous_price, regular_price,
+  regular_price - previous_price AS change
+FROM (
+  SELECT *, lag(regular_price) OVER (PARTITION BY product_id, location_id ORDER BY date_retrieved, ingest_seq) AS previous_price
+  FROM clean WHERE date_retrieved IS NOT NULL)
+WHERE previous_price IS NOT NULL AND regular_price <> previous_price"""
+
+STOCK_AVAILABILITY_BY_STORE_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT location_id, product_category, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE upper(trim(stock_level)) = 'LOW') AS BIGINT) AS low_rows,
+  CAST(count(*) FILTER (WHERE upper(trim(stock_level)) = 'TEMPORARILY_OUT_OF_STOCK') AS BIGINT) AS out_of_stock_rows,
+  count(*) FILTER (WHERE upper(trim(stock_level)) = 'TEMPORARILY_OUT_OF_STOCK') / count(*) AS out_of_stock_share
+FROM clean GROUP BY ALL"""
+
+BRAND_SHARE_BY_CATEGORY_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT product_category, brand, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT product_id) AS BIGINT) AS products,
+  count(*) / sum(count(*)) OVER (PARTITION BY product_category) AS row_share
+FROM clean GROUP BY product_category, brand"""
+
+OBSERVATION_FRESHNESS_BY_STORE_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE}
+SELECT location_id, max(date_retrieved) AS last_date,
+  CAST(date_diff('day', max(date_retrieved), (SELECT max(date_retrieved) + 1 FROM price_observations)) AS INTEGER) AS days_since,
+  CAST(count(*) AS BIGINT) AS observations, CAST(count(DISTINCT product_id) AS BIGINT) AS products
+FROM clean GROUP BY location_id"""
+
+STORE_PRICE_RANK_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE},{PRODUCT_STATS_CTE},{STORE_SUMMARY_CTE},{GEOCODED_STORES_CTE}
+SELECT g.zip_code, s.product_category, s.uom, s.location_id, s.avg_price,
+  CAST(dense_rank() OVER (PARTITION BY g.zip_code, s.product_category, s.uom ORDER BY s.avg_price) AS INTEGER) AS price_rank
+FROM ssum s JOIN gstores g ON s.location_id = g.location_id
+WHERE g.zip_code IS NOT NULL AND s.avg_price IS NOT NULL"""
+
+CHAIN_PRICE_COMPARISON_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE},{PRODUCT_STATS_CTE},{STORE_SUMMARY_CTE},{GEOCODED_STORES_CTE}
+SELECT COALESCE(g.chain_name, 'unknown') AS chain_name, s.product_category, s.uom,
+  CAST(count(DISTINCT s.location_id) AS BIGINT) AS stores, avg(s.avg_price) AS avg_price,
+  min(s.min_price) AS min_price, max(s.max_price) AS max_price
+FROM ssum s LEFT JOIN gstores g ON s.location_id = g.location_id
+GROUP BY ALL"""
