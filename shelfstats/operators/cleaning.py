@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfstats.functions import (
     classify,
@@ -36,14 +37,22 @@ DEDUP_KEYS = ["product_id", "location_id", "date_retrieved"]
 PAIR_KEYS = ["product_id", "location_id"]
 
 
+def _price(raw: DataFrame, name: str) -> F.Column:
+    """A price as a double: raw text is coerced (unreadable gives 0); a log
+    written by ingest already holds doubles, where only null becomes 0."""
+    if isinstance(raw.schema[name].dataType, StringType):
+        return to_number(name, 0.0)
+    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+
 def standardize_observations(raw: DataFrame) -> DataFrame:
     """Pad ids, coerce prices to doubles (unreadable gives 0) and derive
     category, quantity, unit of measure and unit prices.  Row count is kept."""
     base = raw.select(
         "product_id", "upc", "brand", "description", "category",
         pad_id("location_id").alias("location_id"),
-        to_number("regular_price", 0.0).alias("regular_price"),
-        to_number("promo_price", 0.0).alias("promo_price"),
+        _price(raw, "regular_price").alias("regular_price"),
+        _price(raw, "promo_price").alias("promo_price"),
         "stock_level", "size", "sold_by", "date_retrieved", "ingest_seq",
         classify("description").alias("product_category"),
         size_quantity("size").alias("quantity"),

@@ -18,7 +18,7 @@ from shelfstats.operators import stores as store_ops
 from shelfstats.operators.census import census_counts, census_rates
 from shelfstats.session import day_after_latest, latest_day, output_path, path_exists
 from shelfstats.sources import responses
-from shelfstats.sources.schemas import PRICE_OBSERVATIONS, STORES
+from shelfstats.sources.schemas import STORES
 from shelfstats.sources.sinks import append_observations, write_and_reload, write_table
 from shelfstats.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = output_path(spark, "observations")
     if not append_observations(rows, path):
         return rows.limit(0)
-    return spark.read.schema(PRICE_OBSERVATIONS).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def run_refresh_cycle(

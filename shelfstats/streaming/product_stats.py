@@ -1,127 +1,49 @@
 """Per-product, per-store price statistics maintained as observations arrive.
 
-State is kept per product-store pair: its deduplicated day rows (the
-smallest ingest_seq of each day, null days alike).  Rows of a pair arrive in
-any order; when an earlier-loaded row of a day shows up later it replaces
-the day's row, and the pair's statistics are recomputed from its state.
-A pair holds at most one row per fetch day, so state per key stays small
-and a store that holds a large share of all rows is spread over its many
-pairs.  Each update emits every statistics row of the pair; the changelog
-reader keeps the pair's latest emission, so statistics rows whose group
-disappeared are dropped as well.
+Each micro-batch is upserted into the cleaned observation table (see
+``merge``), which always equals a full clean of everything loaded so far,
+including days whose earlier-loaded row arrives late.  Statistics are then
+recomputed, with the batch operators, for the product-store pairs the
+micro-batch touched only, and stored in a changelog under the micro-batch
+id.  The current statistics are each pair's rows from its latest
+micro-batch, so a statistics group that disappeared is dropped as well.
+
+Every step is idempotent, so a micro-batch replayed after a restart
+rewrites the same files and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfstats.operators.cleaning import drop_inactive, standardize_observations
-from shelfstats.operators.rollups import PRODUCT_KEYS
-from shelfstats.streaming.changelog import changelog_writer
+from shelfstats.functions import pad_id
+from shelfstats.operators.cleaning import PAIR_KEYS
+from shelfstats.operators.rollups import PRODUCT_KEYS, product_stats
+from shelfstats.streaming.merge import merge_clean_batch, read_clean_table
 
-STATE_FIELDS = [
-    "ingest_seq", "day", "quantity", "uom", "brand", "product_category", "description",
-    "price_per_unit", "promo_price_per_unit", "promo_price",
-]
-STATE_SCHEMA = "rows string"
-GROUP_FIELDS = ["quantity", "uom", "brand", "product_category", "description"]
-OUTPUT_SCHEMA = (
-    "product_id string, location_id string, quantity double, uom string, brand string, "
-    "product_category string, description string, most_recent_date date, most_recent_price double, "
-    "avg_price double, promo_price_avg double, price_volatility double, promo_observations bigint, "
-    "total_observations bigint, promo_frequency double"
-)
 OUTPUT_COLUMNS = [
     *PRODUCT_KEYS, "most_recent_date", "most_recent_price", "avg_price", "promo_price_avg",
     "price_volatility", "promo_observations", "total_observations", "promo_frequency",
 ]
 
 
-def _dedup_days(rows: pd.DataFrame) -> pd.DataFrame:
-    """Keep the smallest ingest_seq of each day (null days form one day)."""
-    day_key = rows["day"].fillna("")
-    ordered = rows.assign(_day=day_key).sort_values("ingest_seq", kind="stable")
-    return ordered.drop_duplicates("_day", keep="first").drop(columns="_day")
-
-
-def _group_stats(rows: pd.DataFrame) -> dict:
-    ppu = rows["price_per_unit"].astype("float64")
-    promo_unit = rows["promo_price_per_unit"].astype("float64")
-    values = ppu.dropna()
-    last = rows.loc[rows["ingest_seq"].idxmax(), "price_per_unit"]
-    promos = promo_unit[promo_unit > 0]
-    promo_count = int((rows["promo_price"].astype("float64") > 0).sum())
-    dated = rows["day"].dropna()
-    total = int(dated.shape[0])
-    share = promo_count / total if total else 0.0
-    return {
-        "most_recent_date": pd.to_datetime(dated).max().date() if total else None,
-        "most_recent_price": 0.0 if last is None or pd.isna(last) else float(last),
-        "avg_price": float(values.mean()) if len(values) else None,
-        "promo_price_avg": float(promos.mean()) if len(promos) else 0.0,
-        "price_volatility": float(values.std(ddof=1)) if len(values) >= 2 else 0.0,
-        "promo_observations": promo_count,
-        "total_observations": total,
-        "promo_frequency": float(np.rint(share * 100) / 100),
-    }
-
+def update_product_stats(batch: DataFrame, clean_table: str, changelog_path: str, batch_id: int) -> None:
+    """Merge one raw micro-batch and store the touched pairs' statistics."""
+    spark = batch.sparkSession
+    merge_clean_batch(batch, clean_table)
+    touched = batch.select("product_id", pad_id("location_id").alias("location_id")).distinct()
+    current = read_clean_table(spark, clean_table).join(touched, PAIR_KEYS, "left_semi")
+    stats = product_stats(current).select(*OUTPUT_COLUMNS)
+    stats.write.mode("overwrite").parquet(f"{changelog_path.rstrip('/')}/batch_id={batch_id}")
 
-def _update_pair(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    product_id, location_id = key
-    parts = [b[STATE_FIELDS] for b in batches]
-    if state.exists:
-        parts.insert(0, pd.DataFrame(json.loads(state.get[0]), columns=STATE_FIELDS))
-    rows = _dedup_days(pd.concat(parts, ignore_index=True))
-    state.update((rows.to_json(orient="records"),))
-    complete = rows.dropna(subset=GROUP_FIELDS)
-    out = []
-    for group, members in complete.groupby(GROUP_FIELDS, sort=False, dropna=False):
-        quantity, uom, brand, category, description = group
-        out.append(
-            {
-                "product_id": product_id,
-                "location_id": location_id,
-                "quantity": float(quantity),
-                "uom": uom,
-                "brand": brand,
-                "product_category": category,
-                "description": description,
-                **_group_stats(members.reset_index(drop=True)),
-            }
-        )
-    yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
-
-
-def product_stats_updates(raw: DataFrame) -> DataFrame:
-    """Streaming statistics rows per product-store pair, re-emitted whenever
-    the pair receives rows."""
-    clean = drop_inactive(standardize_observations(raw)).where(
-        F.col("product_id").isNotNull() & F.col("location_id").isNotNull()
-    )
-    rows = clean.select(
-        "product_id", "location_id", "ingest_seq",
-        F.date_format("date_retrieved", "yyyy-MM-dd").alias("day"),
-        "quantity", "uom", "brand", "product_category", "description",
-        "price_per_unit", "promo_price_per_unit", "promo_price",
-    )
-    return rows.groupBy("product_id", "location_id").applyInPandasWithState(
-        _update_pair, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
+def start_product_stats(raw: DataFrame, clean_table: str, changelog_path: str, checkpoint: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        update_product_stats(batch, clean_table, changelog_path, batch_id)
 
-def start_product_stats(raw: DataFrame, changelog_path: str, checkpoint: str):
     return (
-        product_stats_updates(raw)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changelog_path))
+        raw.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )
