@@ -6,6 +6,7 @@ from shelfstats.functions.columns import (
     clean_token,
     extract_zip,
     full_address,
+    is_decimal,
     join_categories,
     keyword_count,
     pad_id,
@@ -27,6 +28,7 @@ __all__ = [
     "clean_token",
     "extract_zip",
     "full_address",
+    "is_decimal",
     "join_categories",
     "keyword_count",
     "pad_id",

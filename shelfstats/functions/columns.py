@@ -19,9 +19,18 @@ ColumnOrName = Column | str
 # signs and thousands separators are deliberately not numbers here.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Leading and trailing white space, Unicode-aware so that no-break spaces
-# are stripped too.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, the en quad to hair space range,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+UNICODE_SPACES = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Characters of a plain decimal number other than digits, as they may remain
+# once the digits are removed.
+_NUMBER_REMAINDERS = ("", ".", "+", "-", "+.", "-.")
 
 # Default product rules: the first lowercase substring that matches wins.
 DEFAULT_CATEGORY_RULES: tuple[tuple[str, str], ...] = (("egg", "Egg"), ("bread", "Bread"))
@@ -33,8 +42,21 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def strip_ws(c: ColumnOrName) -> Column:
-    """Trim Unicode white space from both ends of a string."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim Unicode white space (no-break spaces included) from both ends."""
+    return F.trim(_col(c), F.lit(UNICODE_SPACES))
+
+
+def _plain_digits(text: Column) -> Column:
+    """Digits with only a sign and a dot left over; with a successful cast
+    this is exactly DECIMAL_PATTERN, checked without a regular expression."""
+    remainder = F.translate(text, "0123456789", "")
+    return remainder.isin(*_NUMBER_REMAINDERS) & (F.length(text) > F.length(remainder))
+
+
+def is_decimal(c: ColumnOrName) -> Column:
+    """Whether trimmed text is a plain decimal number (DECIMAL_PATTERN)."""
+    text = strip_ws(c)
+    return _plain_digits(text) & text.try_cast("double").isNotNull()
 
 
 def to_number(c: ColumnOrName, default: float | None = None) -> Column:
@@ -44,7 +66,7 @@ def to_number(c: ColumnOrName, default: float | None = None) -> Column:
     ``default``, which is null unless given.
     """
     text = strip_ws(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = F.when(_plain_digits(text), text.try_cast("double"))
     if default is None:
         return value
     return F.coalesce(value, F.lit(float(default)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstats.functions import DECIMAL_PATTERN, pad_id, parse_ymd, strip_ws
+from shelfstats.functions import is_decimal, pad_id, parse_ymd, strip_ws
 from shelfstats.operators.cleaning import DEDUP_KEYS, active_observations, standardize_observations
 from shelfstats.operators.stats import describe
 
@@ -15,7 +15,7 @@ def _blank(c: F.Column) -> F.Column:
 
 
 def _bad_number(c: F.Column) -> F.Column:
-    return c.isNotNull() & (strip_ws(c) != "") & ~strip_ws(c).rlike(DECIMAL_PATTERN)
+    return c.isNotNull() & (strip_ws(c) != "") & ~is_decimal(c)
 
 
 def validate_observations(raw: DataFrame) -> DataFrame:
