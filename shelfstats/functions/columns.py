@@ -108,9 +108,7 @@ def size_uom(c: ColumnOrName) -> Column:
     """
     col = _col(c)
     tail = strip_ws(F.regexp_extract(col, r"(?s)[A-Za-z].*", 0))
-    return F.when(strip_ws(col) == "", F.lit(None).cast("string")).otherwise(
-        F.when(tail == "", F.lit("unit")).otherwise(tail)
-    )
+    return F.when(strip_ws(col) != "", F.coalesce(F.nullif(tail, F.lit("")), F.lit("unit")))
 
 
 def unit_price(price: ColumnOrName, quantity: ColumnOrName) -> Column:

@@ -45,12 +45,19 @@ def _price(raw: DataFrame, name: str) -> F.Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
 
-def standardize_observations(raw: DataFrame) -> DataFrame:
+def padded_ids(raw: DataFrame) -> DataFrame:
+    """The raw rows with store ids zero-padded, the only change needed
+    before the rows are partitioned by product and store."""
+    return raw.withColumn("location_id", pad_id("location_id"))
+
+
+def standardize_observations(raw: DataFrame, padded: bool = False) -> DataFrame:
     """Pad ids, coerce prices to doubles (unreadable gives 0) and derive
     category, quantity, unit of measure and unit prices.  Row count is kept."""
+    location = F.col("location_id") if padded else pad_id("location_id")
     base = raw.select(
         "product_id", "upc", "brand", "description", "category",
-        pad_id("location_id").alias("location_id"),
+        location.alias("location_id"),
         _price(raw, "regular_price").alias("regular_price"),
         _price(raw, "promo_price").alias("promo_price"),
         "stock_level", "size", "sold_by", "date_retrieved", "ingest_seq",
@@ -100,11 +107,16 @@ def active_observations(raw: DataFrame) -> DataFrame:
 def clean_observations(raw: DataFrame, partition_pairs: bool = True) -> DataFrame:
     """The cleaned observation table: one row per product, store and day.
 
-    With ``partition_pairs`` the active rows are hash-partitioned on the
-    product-store pair first, so the deduplication window and any later
-    per-product aggregation share that single shuffle.
+    With ``partition_pairs`` the raw rows are hash-partitioned on the
+    product-store pair right after padding, so the deduplication window and
+    any later per-product aggregation share that single shuffle.  Category,
+    size parsing and unit prices are derived after the shuffle: the derived
+    columns never travel over the network and the per-row work is spread
+    over all shuffle partitions.  (Catalyst still applies the inactive-row
+    filter before the shuffle.)
     """
-    active = active_observations(raw)
-    if partition_pairs:
-        active = active.repartition(*PAIR_KEYS)
+    if not partition_pairs:
+        return keep_first(active_observations(raw), DEDUP_KEYS).select(*CLEAN_COLUMNS)
+    shuffled = padded_ids(raw).repartition(*PAIR_KEYS)
+    active = drop_inactive(standardize_observations(shuffled, padded=True))
     return keep_first(active, DEDUP_KEYS).select(*CLEAN_COLUMNS)

@@ -11,7 +11,7 @@ from shelfstats.operators import stats as stats_ops
 from shelfstats.operators import trends as trend_ops
 from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS
 from shelfstats.operators.rollups import attach_zip
-from shelfstats.plans.pipeline import dataset_stages, final_dataset
+from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset
 from shelfstats.session import day_after_latest, output_path
 from shelfstats.sources.tables import read_table
 from shelfstats.sources.export import export_csv, import_csv
@@ -114,7 +114,7 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_category_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of unit prices per category."""
-    clean = dataset_stages(spark, folder).clean
+    clean = clean_table(spark, folder)
     return stats_ops.approx_quantiles(
         clean, ["product_category"], "price_per_unit", [0.25, 0.5, 0.75, 0.9], ["q1", "median", "q3", "p90"]
     )
@@ -123,7 +123,7 @@ def approx_category_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_zip_price_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median unit price and distinct products per ZIP and category,
     straight from cleaned observations."""
-    stages = dataset_stages(spark, folder)
+    stages = dataset_stages(spark, folder, lazy=True)
     rows = attach_zip(stages.clean, stages.geocoded_stores).where(F.col("price_per_unit").isNotNull())
     return rows.groupBy("zip_code", "product_category").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -147,45 +147,45 @@ def export_final_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_category_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly price level, promotion share and store coverage per category."""
-    return trend_ops.weekly_category_prices(dataset_stages(spark, folder).clean)
+    return trend_ops.weekly_category_prices(clean_table(spark, folder))
 
 
 def promo_depth_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly mean promotional discount per category."""
-    return trend_ops.promo_depth_by_category(dataset_stages(spark, folder).clean)
+    return trend_ops.promo_depth_by_category(clean_table(spark, folder))
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every regular-price change of a product at a store."""
-    return trend_ops.price_change_events(dataset_stages(spark, folder).clean)
+    return trend_ops.price_change_events(clean_table(spark, folder))
 
 
 def store_price_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Stores of each ZIP ranked by price per category and unit."""
-    stages = dataset_stages(spark, folder)
+    stages = dataset_stages(spark, folder, lazy=True)
     return trend_ops.store_price_rank(stages.store_summary, stages.geocoded_stores)
 
 
 def chain_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Price level per chain, category and unit."""
-    stages = dataset_stages(spark, folder)
+    stages = dataset_stages(spark, folder, lazy=True)
     return trend_ops.chain_price_comparison(stages.store_summary, stages.geocoded_stores)
 
 
 def stock_availability_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Low and out-of-stock shares per store and category."""
-    return trend_ops.stock_availability_by_store(dataset_stages(spark, folder).clean)
+    return trend_ops.stock_availability_by_store(clean_table(spark, folder))
 
 
 def brand_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Brand shares of rows and products within each category."""
-    return trend_ops.brand_share_by_category(dataset_stages(spark, folder).clean)
+    return trend_ops.brand_share_by_category(clean_table(spark, folder))
 
 
 def observation_freshness_by_store(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """How recent and how rich each store's cleaned price history is, as of
     ``as_of`` (default: the day after the latest observation)."""
-    clean = dataset_stages(spark, folder).clean
+    clean = clean_table(spark, folder)
     if as_of is None:
         as_of = day_after_latest(read_table(spark, folder, "price_observations"))
     return trend_ops.observation_freshness_by_store(clean, as_of)

@@ -9,6 +9,7 @@ ZIP boundaries --------------------------------------------+
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,13 +72,25 @@ def build_stages(
     census_estimates: DataFrame,
     boundaries: DataFrame,
     weight_by_uom: bool = True,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DatasetStages:
-    """Every stage of the dataset as lazy DataFrames over the raw inputs."""
+    """Every stage of the dataset over the raw inputs.
+
+    Product statistics feed three branches (store summary, unit weights and
+    keywords) that need different columns, so a lazy plan would scan and
+    shuffle the fact table once per branch.  ``materialize(df, name)``, when
+    given, stores the product statistics and the geocoded stores once (for
+    instance as tables in the shared folder) and returns the stored tables;
+    without it every stage stays lazy.
+    """
     clean = clean_observations(observations)
     stats = product_stats(clean)
+    geocoded = geocode_stores(stores, geocodes)
+    if materialize is not None:
+        stats = materialize(stats, "product_stats")
+        geocoded = materialize(geocoded, "geocoded_stores")
     summary = store_summary(stats)
     keywords = store_keywords(stats)
-    geocoded = geocode_stores(stores, geocodes)
     zstores = zip_stores(geocoded)
     rates = census_rates(census_counts(census_estimates))
     profile = zip_profile(zstores, rates, boundaries)

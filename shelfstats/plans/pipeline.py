@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfstats.operators import census as census_ops
 from shelfstats.operators import cleaning as cleaning_ops
 from shelfstats.operators import keywords as keyword_ops
+from shelfstats.operators import rollups as rollup_ops
 from shelfstats.operators import stores as store_ops
 from shelfstats.plans.dataset import build_stages
 from shelfstats.session import output_path
@@ -19,7 +20,19 @@ from shelfstats.sources.sinks import write_and_reload
 from shelfstats.sources.tables import read_table
 
 
-def dataset_stages(spark: SparkSession, folder: str, weight_by_uom: bool = True):
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a stage under the shared folder and return the written table."""
+    return write_and_reload(df, output_path(df.sparkSession, name))
+
+
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned observation log as a lazy plan."""
+    return cleaning_ops.clean_observations(read_table(spark, folder, "price_observations"))
+
+
+def dataset_stages(spark: SparkSession, folder: str, weight_by_uom: bool = True, lazy: bool = False):
+    """Dataset stages over a folder's raw tables; unless ``lazy``, product
+    statistics and geocoded stores are stored once and shared."""
     return build_stages(
         read_table(spark, folder, "price_observations"),
         read_table(spark, folder, "stores"),
@@ -27,6 +40,7 @@ def dataset_stages(spark: SparkSession, folder: str, weight_by_uom: bool = True)
         read_table(spark, folder, "census_estimates"),
         read_table(spark, folder, "zip_boundaries"),
         weight_by_uom=weight_by_uom,
+        materialize=None if lazy else stored,
     )
 
 
@@ -38,17 +52,17 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product, per-store unit price and promotion statistics."""
-    return dataset_stages(spark, folder).product_stats
+    return rollup_ops.product_stats(clean_table(spark, folder))
 
 
 def store_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Price statistics per store, category and unit of measure."""
-    return dataset_stages(spark, folder).store_summary
+    return rollup_ops.store_summary(rollup_ops.product_stats(clean_table(spark, folder)))
 
 
 def store_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Description keyword counts per store and category."""
-    return dataset_stages(spark, folder).store_keywords
+    return keyword_ops.store_keywords(rollup_ops.product_stats(clean_table(spark, folder)))
 
 
 def geocode_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +73,12 @@ def geocode_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Store count, chain mix and mean coordinates per geocoded ZIP."""
-    return dataset_stages(spark, folder).zip_stores
+    return dataset_stages(spark, folder, lazy=True).zip_stores
 
 
 def zip_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Store price summaries rolled up to ZIP and category."""
-    return dataset_stages(spark, folder).zip_prices
+    return dataset_stages(spark, folder, lazy=True).zip_prices
 
 
 def zip_keyword_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +95,7 @@ def zip_keyword_frequency_unweighted(spark: SparkSession, folder: str) -> DataFr
 
 def zip_profile(spark: SparkSession, folder: str) -> DataFrame:
     """ZIP store summary joined to census rates and boundary polygons."""
-    return dataset_stages(spark, folder).zip_profile
+    return dataset_stages(spark, folder, lazy=True).zip_profile
 
 
 def census_counts(spark: SparkSession, folder: str) -> DataFrame:
