@@ -174,27 +174,42 @@ def _pearson(a: str, b: str) -> F.Column:
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
-def _self_correlation(a: str) -> F.Column:
-    ca = F.col(a).cast("double")
-    return F.when(F.regr_sxx(ca, ca) > 0, F.lit(1.0))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson matrix as long rows (column_a, column_b,
-    correlation), every ordered pair; symmetric by construction."""
+    correlation), every ordered pair; symmetric by construction.
+
+    Each row is expanded into one (pair, x, y) row per unordered pair and the
+    pairs are aggregated by key, so the plan stays the same size whatever
+    the number of columns and the sums combine partially before the shuffle.
+    """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(_self_correlation(a).alias(f"_c{i}_{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(_pearson(a, cols[j]).alias(f"_c{i}_{j}"))
-    wide = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"_c{min(i, j)}_{max(i, j)}"
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(name).alias("correlation")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("a"), F.lit(b).alias("b"),
+                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+            )
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.explode(entries).alias("p")).select("p.*")
+    agg = long.groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+    )
+    r = F.when(
+        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))),
+    )
+    upper = agg.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), r.alias("correlation"))
+    lower = upper.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "correlation"
+    )
+    # Pairs that never meet a complete row still get a (null) entry.
+    grid = df.sparkSession.createDataFrame(
+        [(a, b) for a in cols for b in cols], "column_a string, column_b string"
+    )
+    return grid.join(upper.unionByName(lower), ["column_a", "column_b"], "left")
 
 
 def grouped_correlations(

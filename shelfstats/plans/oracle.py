@@ -463,3 +463,180 @@ SELECT COALESCE(g.chain_name, 'unknown') AS chain_name, s.product_category, s.uo
   min(s.min_price) AS min_price, max(s.max_price) AS max_price
 FROM ssum s LEFT JOIN gstores g ON s.location_id = g.location_id
 GROUP BY ALL"""
+
+STORE_KEYWORDS_CTE = r"""
+toks AS (
+  SELECT location_id, product_category, regexp_replace(t, '[^a-z]', '', 'g') AS kw
+  FROM pstats, unnest(regexp_split_to_array(lower(description), '[\s\p{Z}]+')) AS u(t)
+),
+kwc AS (
+  SELECT location_id, product_category, kw AS keyword, count(*) AS n FROM toks
+  WHERE kw <> '' AND kw NOT IN ('egg', 'eggs', 'bread') GROUP BY ALL
+),
+skw AS (
+  SELECT location_id, product_category, keyword, CAST(n AS BIGINT) AS count FROM kwc
+  UNION ALL
+  SELECT DISTINCT p.location_id, p.product_category, 'other', CAST(1 AS BIGINT) FROM pstats p
+  WHERE NOT EXISTS (
+    SELECT 1 FROM kwc k WHERE k.location_id = p.location_id AND k.product_category = p.product_category)
+)"""
+
+STORE_KEYWORDS_SQL = f"WITH {STANDARD_OBSERVATIONS_CTE},{PRODUCT_STATS_CTE},{STORE_KEYWORDS_CTE}\nSELECT * FROM skw"
+
+ZIP_PRICES_CTE = """
+zprices AS (
+  SELECT g.zip_code, s.product_category,
+    avg(s.avg_price) AS avg_price, min(s.min_price) AS min_price, max(s.max_price) AS max_price,
+    avg(s.median_price) AS median_price, avg(s.price_volatility) AS price_volatility,
+    avg(s.promo_frequency) AS promo_frequency, avg(s.product_count) AS avg_product_count
+  FROM ssum s JOIN gstores g ON s.location_id = g.location_id
+  WHERE g.zip_code IS NOT NULL
+  GROUP BY ALL
+)"""
+
+
+def _zip_maps_cte(weighted: bool) -> str:
+    weight = "k.count * u.u" if weighted else "k.count"
+    return f"""
+units AS (SELECT location_id, product_category, count(*) AS u FROM ssum GROUP BY ALL),
+zkw AS (
+  SELECT g.zip_code, k.product_category, k.keyword, CAST(sum({weight}) AS BIGINT) AS n
+  FROM skw k JOIN units u ON u.location_id = k.location_id AND u.product_category = k.product_category
+  JOIN gstores g ON g.location_id = k.location_id
+  WHERE g.zip_code IS NOT NULL GROUP BY ALL
+),
+zmaps AS (
+  SELECT zip_code, product_category,
+    map_from_entries(list(struct_pack(k := keyword, v := n) ORDER BY keyword)) AS zip_keyword_frequency
+  FROM zkw GROUP BY ALL
+),
+zkf AS (
+  SELECT p.zip_code, p.product_category,
+    COALESCE(m.zip_keyword_frequency, MAP {{}}::MAP(VARCHAR, BIGINT)) AS zip_keyword_frequency
+  FROM zprices p LEFT JOIN zmaps m ON m.zip_code = p.zip_code AND m.product_category = p.product_category
+)"""
+
+
+ZIP_STORES_CTE = """
+zchains AS (
+  SELECT zip_code, COALESCE(chain_name, 'unknown') AS chain, CAST(count(location_id) AS BIGINT) AS n
+  FROM gstores WHERE zip_code IS NOT NULL GROUP BY ALL
+),
+zstores AS (
+  SELECT s.zip_code, s.store_count, c.dist AS store_chain_distribution, s.avg_latitude, s.avg_longitude
+  FROM (
+    SELECT zip_code, CAST(count(location_id) AS BIGINT) AS store_count,
+      avg(latitude) AS avg_latitude, avg(longitude) AS avg_longitude
+    FROM gstores WHERE zip_code IS NOT NULL GROUP BY zip_code) s
+  JOIN (
+    SELECT zip_code, map_from_entries(list(struct_pack(k := chain, v := n) ORDER BY chain)) AS dist
+    FROM zchains GROUP BY zip_code) c ON c.zip_code = s.zip_code
+),
+zprofile AS (
+  SELECT z.*, r.* EXCLUDE (zip_code), b.geoid20, b.geometry, b.srid, b.aland20, b.awater20
+  FROM zstores z LEFT JOIN rates r ON r.zip_code = z.zip_code
+  LEFT JOIN zip_boundaries b ON b.zcta5ce20 = z.zip_code
+)"""
+
+_PIPELINE = (
+    f"{STANDARD_OBSERVATIONS_CTE},{PRODUCT_STATS_CTE},{STORE_SUMMARY_CTE},{GEOCODED_STORES_CTE},"
+    f"{STORE_KEYWORDS_CTE},{ZIP_PRICES_CTE}"
+)
+_PROFILE = f"{CENSUS_COUNTS_CTE},{CENSUS_RATES_CTE},{ZIP_STORES_CTE}"
+
+ZIP_KEYWORD_FREQUENCY_SQL = f"WITH {_PIPELINE},{_zip_maps_cte(True)}\nSELECT * FROM zkf"
+ZIP_KEYWORD_FREQUENCY_UNWEIGHTED_SQL = f"WITH {_PIPELINE},{_zip_maps_cte(False)}\nSELECT * FROM zkf"
+ZIP_STORES_SQL = f"WITH {GEOCODED_STORES_CTE},{_PROFILE}\nSELECT * FROM zstores"
+ZIP_PROFILE_SQL = f"WITH {GEOCODED_STORES_CTE},{_PROFILE}\nSELECT * FROM zprofile"
+
+FINAL_DATASET_CTE = f"""{_PIPELINE},{_zip_maps_cte(True)},{_PROFILE},
+joined AS (
+  SELECT p.*, z.* EXCLUDE (zip_code),
+    CASE WHEN z.product_category IS NOT NULL
+      THEN COALESCE(m.zip_keyword_frequency, MAP {{}}::MAP(VARCHAR, BIGINT)) END AS zip_keyword_frequency
+  FROM zprofile p LEFT JOIN zprices z ON z.zip_code = p.zip_code
+  LEFT JOIN zmaps m ON m.zip_code = p.zip_code AND m.product_category = z.product_category
+),
+final AS (SELECT * FROM joined WHERE COLUMNS(*) IS NOT NULL)"""
+
+BUILD_FINAL_DATASET_SQL = f"WITH {FINAL_DATASET_CTE}\nSELECT * FROM final"
+EXPORT_FINAL_DATASET_SQL = BUILD_FINAL_DATASET_SQL
+
+CATEGORY_VALUES_SQL = f"WITH {FINAL_DATASET_CTE}\nSELECT DISTINCT product_category FROM final"
+
+_LONG_PRICES = """
+prices AS (
+  SELECT zip_code, product_category, field, CAST(value AS DOUBLE) AS value
+  FROM (UNPIVOT (SELECT zip_code, product_category, avg_price, min_price, max_price, median_price FROM final)
+        ON avg_price, min_price, max_price, median_price INTO NAME field VALUE value)
+  WHERE value IS NOT NULL
+),
+fences AS (
+  SELECT product_category, field,
+    quantile_cont(value, 0.25) - 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS lo,
+    quantile_cont(value, 0.75) + 1.5 * (quantile_cont(value, 0.75) - quantile_cont(value, 0.25)) AS hi
+  FROM prices GROUP BY ALL
+),
+kept AS (
+  SELECT p.zip_code, p.product_category, p.field, p.value FROM prices p
+  JOIN fences f ON f.product_category = p.product_category AND f.field = p.field
+  WHERE p.value BETWEEN f.lo AND f.hi
+)"""
+
+
+def _describe(source: str) -> str:
+    return f"""SELECT product_category, field, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
+  stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS q1,
+  quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM {source} GROUP BY ALL"""
+
+
+DESCRIBE_PRICES_BY_CATEGORY_SQL = f"WITH {FINAL_DATASET_CTE},{_LONG_PRICES}\n{_describe('prices')}"
+ROBUST_DESCRIBE_PRICES_SQL = f"WITH {FINAL_DATASET_CTE},{_LONG_PRICES}\n{_describe('kept')}"
+IQR_FILTERED_PRICES_SQL = f"WITH {FINAL_DATASET_CTE},{_LONG_PRICES}\nSELECT * FROM kept"
+
+PRICE_OUTLIERS_SQL = f"""WITH {FINAL_DATASET_CTE},
+f AS (
+  SELECT product_category,
+    quantile_cont(avg_price, 0.25) - 1.5 * (quantile_cont(avg_price, 0.75) - quantile_cont(avg_price, 0.25)) AS lower_fence,
+    quantile_cont(avg_price, 0.75) + 1.5 * (quantile_cont(avg_price, 0.75) - quantile_cont(avg_price, 0.25)) AS upper_fence
+  FROM final GROUP BY ALL
+)
+SELECT d.zip_code, d.product_category, d.avg_price, f.lower_fence, f.upper_fence
+FROM final d JOIN f ON f.product_category = d.product_category
+WHERE d.avg_price < f.lower_fence OR d.avg_price > f.upper_fence"""
+
+KEYWORD_TOTALS_CTE = """
+ktotals AS (
+  SELECT product_category, keyword, CAST(sum(value) AS BIGINT) AS total FROM (
+    SELECT product_category, unnest(map_keys(zip_keyword_frequency)) AS keyword,
+      unnest(map_values(zip_keyword_frequency)) AS value FROM final)
+  GROUP BY ALL
+),
+ktop AS (
+  SELECT * FROM (
+    SELECT product_category,
+      CAST(row_number() OVER (PARTITION BY product_category ORDER BY total DESC, keyword) AS INTEGER) AS rank,
+      keyword, total FROM ktotals)
+  WHERE rank <= 20
+)"""
+
+KEYWORD_TOTALS_SQL = f"WITH {FINAL_DATASET_CTE},{KEYWORD_TOTALS_CTE}\nSELECT * FROM ktotals"
+TOP_KEYWORDS_SQL = f"WITH {FINAL_DATASET_CTE},{KEYWORD_TOTALS_CTE}\nSELECT * FROM ktop"
+KEYWORD_FEATURES_SQL = f"""WITH {FINAL_DATASET_CTE},{KEYWORD_TOTALS_CTE}
+SELECT d.zip_code, d.product_category, t.keyword,
+  CAST(COALESCE(d.zip_keyword_frequency[t.keyword], 0) AS BIGINT) AS count
+FROM final d JOIN ktop t ON t.product_category = d.product_category
+WHERE d.product_category IN ('Egg', 'Bread')"""
+
+PRICE_MAP_LAYER_SQL = f"""WITH {FINAL_DATASET_CTE}
+SELECT zip_code, geometry, srid, avg_price FROM final WHERE lower(product_category) = 'egg'"""
+
+INCOME_BAND_PRICES_SQL = f"""WITH {FINAL_DATASET_CTE}
+SELECT product_category,
+  CASE WHEN median_household_income < 40000 THEN 'under_40k'
+       WHEN median_household_income < 60000 THEN '40k_60k'
+       WHEN median_household_income < 80000 THEN '60k_80k'
+       WHEN median_household_income < 100000 THEN '80k_100k' ELSE '100k_plus' END AS income_band,
+  CAST(count(*) AS BIGINT) AS zips, avg(avg_price) AS avg_price, avg(promo_frequency) AS avg_promo_frequency
+FROM final GROUP BY ALL"""
