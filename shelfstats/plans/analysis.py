@@ -64,8 +64,7 @@ def price_density(spark: SparkSession, folder: str) -> DataFrame:
 def egg_price_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations of fenced egg prices with income and demographic rates."""
     eggs = final_dataset(spark, folder).where(F.lower(F.col("product_category")) == "egg")
-    values = eggs.withColumn("_g", F.lit(1))
-    kept = stats_ops.iqr_filter(values, ["_g"], "avg_price")
+    kept = stats_ops.iqr_filter(eggs, [], "avg_price")
     return stats_ops.correlation_matrix(kept, EGG_CORRELATION_COLUMNS)
 
 
