@@ -77,3 +77,12 @@ def census_rates(counts: DataFrame, fill: float = 0.0) -> DataFrame:
             F.coalesce(F.try_divide(numerator, F.col("total_population")), F.lit(fill)).alias(rate)
         )
     return counts.select(*cols)
+
+
+def assemble_census(tables: list[DataFrame]) -> DataFrame:
+    """Join per-measure census tables (each ``zip_code`` plus measures) into
+    one wide row per ZIP: the first table left-joined to the others."""
+    wide = tables[0]
+    for extra in tables[1:]:
+        wide = wide.join(extra, "zip_code", "left")
+    return wide

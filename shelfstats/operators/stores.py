@@ -101,3 +101,32 @@ def zip_profile(zip_store_summary: DataFrame, rates: DataFrame, boundaries: Data
         F.col("zcta5ce20").alias("zip_code"), "geoid20", "geometry", "srid", "aland20", "awater20"
     )
     return zip_store_summary.join(rates, "zip_code", "left").join(bounds, "zip_code", "left")
+
+
+def update_geocoded_stores(
+    stores: DataFrame, geocoded: DataFrame | None, geocodes: DataFrame
+) -> DataFrame:
+    """The geocoded store table after geocoding only the stores it lacks.
+
+    Stores already in ``geocoded`` (by zero-padded id) keep their row, also a
+    failed lookup; the pending ones are matched to ``geocodes`` and appended.
+    With no table yet every store is pending.
+    """
+    if geocoded is None:
+        return geocode_stores(stores, geocodes)
+    listed = distinct_stores(stores)
+    pending = listed.join(geocoded.select("location_id"), "location_id", "left_anti")
+    located = flatten_geocodes(geocodes).withColumnRenamed("zip_code", "_geo_zip")
+    fresh = with_full_address(pending).drop("zip_code").join(located, "full_address", "left").select(
+        *[c for c in STORE_COLUMNS if c != "zip_code"],
+        F.col("_geo_zip").alias("zip_code"),
+        "full_address",
+        "latitude",
+        "longitude",
+    )
+    return geocoded.select(*GEOCODED_COLUMNS).unionByName(fresh)
+
+
+def select_category(df: DataFrame, name: str) -> DataFrame:
+    """Rows of one product category, matched ignoring case."""
+    return df.where(F.lower(F.col("product_category")) == name.lower())

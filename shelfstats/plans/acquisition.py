@@ -19,7 +19,7 @@ from shelfstats.operators.census import census_counts, census_rates
 from shelfstats.session import day_after_latest, latest_day, output_path, path_exists
 from shelfstats.sources import responses
 from shelfstats.sources.schemas import STORES
-from shelfstats.sources.sinks import append_observations, write_and_reload, write_table
+from shelfstats.sources.sinks import append_new_stores, append_observations, write_and_reload, write_table
 from shelfstats.sources.tables import read_table
 
 
@@ -161,7 +161,7 @@ def discover_stores(spark: SparkSession, folder: str) -> DataFrame:
     new_path = output_path(spark, "new_stores")
     write_table(new, new_path)
     appended = spark.read.schema(STORES).parquet(new_path)
-    write_table(appended, path, mode="append")
+    append_new_stores(appended, path)
     return appended
 
 

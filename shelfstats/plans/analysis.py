@@ -11,6 +11,7 @@ from shelfstats.operators import stats as stats_ops
 from shelfstats.operators import trends as trend_ops
 from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS
 from shelfstats.operators.rollups import attach_zip
+from shelfstats.operators.stores import select_category
 from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset
 from shelfstats.session import day_after_latest, output_path
 from shelfstats.sources.tables import read_table
@@ -100,7 +101,7 @@ def keyword_demographic_correlations(spark: SparkSession, folder: str, n: int =
 
 def price_map_layer(spark: SparkSession, folder: str, category: str = "Egg") -> DataFrame:
     """ZIP polygons with one category's mean unit price, outliers kept."""
-    rows = final_dataset(spark, folder).where(F.lower(F.col("product_category")) == category.lower())
+    rows = select_category(final_dataset(spark, folder), category)
     return rows.select("zip_code", "geometry", "srid", "avg_price")
 
 

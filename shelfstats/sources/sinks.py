@@ -60,3 +60,14 @@ def append_observations(df: DataFrame, path: str, run_id: str | None = None) ->
 def read_observations(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an observation log written by :func:`append_observations`."""
     return spark.read.schema(schema).parquet(path)
+
+
+def append_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """UNION ALL by column name; columns missing on one side become null."""
+    return old.unionByName(new, allowMissingColumns=True)
+
+
+def append_new_stores(new_stores: DataFrame, path: str) -> None:
+    """Append discovered stores to the store list at ``path``; callers pass
+    only stores the list lacks (see ``operators.stores.discover_stores``)."""
+    write_table(new_stores, path, mode="append")

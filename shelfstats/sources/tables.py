@@ -40,3 +40,59 @@ def read_landing(spark: SparkSession, path: str, name: str, max_files: int | Non
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
+
+
+# Text that CSV exports use for a missing value.
+DEFAULT_NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>")
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema,
+    na_tokens=DEFAULT_NA_TOKENS,
+    header_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a header CSV into ``schema``, binding columns by name.
+
+    Every column is read as text (ids keep their leading zeros), missing-value
+    tokens become null and the rest is cast with ``try_cast``, so a bad value
+    becomes null instead of failing the job.  ``header_names`` maps schema
+    names to differently spelled headers (``{"product_id": "Product ID"}``).
+    A missing path yields an empty table.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    from shelfstats.session import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="false").csv(path)
+    header_names = header_names or {}
+    cols = []
+    for field in schema.fields:
+        source = header_names.get(field.name, field.name)
+        if source not in raw.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        text = F.when(~F.col(f"`{source}`").isin(*na_tokens), F.col(f"`{source}`"))
+        value = text if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return raw.select(*cols)
+
+
+def read_keys(spark: SparkSession, path: str) -> DataFrame:
+    """A line-per-key text log (such as searched ZIPs) as a ``line`` column;
+    an absent log is empty."""
+    from shelfstats.session import path_exists
+    from shelfstats.sources.schemas import SEARCHED_ZIPS
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SEARCHED_ZIPS)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def append_keys(keys: DataFrame, path: str, column: str = "zip_code") -> None:
+    """Append keys to a line-per-key text log."""
+    keys.select(keys[column].cast("string").alias("value")).write.mode("append").text(path)
