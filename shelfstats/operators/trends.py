@@ -137,3 +137,38 @@ def income_band_prices(dataset: DataFrame) -> DataFrame:
         F.avg("avg_price").alias("avg_price"),
         F.avg("promo_frequency").alias("avg_promo_frequency"),
     )
+
+
+def promo_runs(clean: DataFrame) -> DataFrame:
+    """Runs of consecutive promoted observations of a product at a store.
+
+    Dated rows of a product-store pair are ordered by date, then load order;
+    a run starts at a promoted row whose predecessor was not promoted.  One
+    row per run: its 1-based number within the pair, first and last day,
+    rows, mean promotional price and mean discount off the regular price
+    (rows with a positive regular price only).  Both windows share one sort
+    and the grouping reuses the pair partitioning.
+    """
+    w = Window.partitionBy("product_id", "location_id").orderBy("date_retrieved", "ingest_seq")
+    promoted = F.col("promo_price") > 0
+    dated = clean.where(F.col("date_retrieved").isNotNull()).withColumn("_promo", promoted)
+    starts = dated.withColumn(
+        "_start", F.col("_promo") & ~F.coalesce(F.lag("_promo").over(w), F.lit(False))
+    )
+    numbered = starts.withColumn(
+        "run", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    discount = F.when(
+        F.col("regular_price") > 0, (F.col("regular_price") - F.col("promo_price")) / F.col("regular_price")
+    )
+    return (
+        numbered.where(F.col("_promo"))
+        .groupBy("product_id", "location_id", F.col("run").cast("int").alias("run"))
+        .agg(
+            F.min("date_retrieved").alias("start_date"),
+            F.max("date_retrieved").alias("end_date"),
+            F.count(F.lit(1)).alias("observations"),
+            F.avg("promo_price").alias("avg_promo_price"),
+            F.avg(discount).alias("avg_discount"),
+        )
+    )

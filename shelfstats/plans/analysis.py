@@ -189,3 +189,8 @@ def observation_freshness_by_store(spark: SparkSession, folder: str, as_of: str
     if as_of is None:
         as_of = day_after_latest(read_table(spark, folder, "price_observations"))
     return trend_ops.observation_freshness_by_store(clean, as_of)
+
+
+def promo_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive promoted observations per product and store."""
+    return trend_ops.promo_runs(clean_table(spark, folder))

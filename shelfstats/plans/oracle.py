@@ -640,3 +640,21 @@ SELECT product_category,
        WHEN median_household_income < 100000 THEN '80k_100k' ELSE '100k_plus' END AS income_band,
   CAST(count(*) AS BIGINT) AS zips, avg(avg_price) AS avg_price, avg(promo_frequency) AS avg_promo_frequency
 FROM final GROUP BY ALL"""
+
+PROMO_RUNS_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE},
+flagged AS (
+  SELECT *, promo_price > 0 AS promo,
+    COALESCE(lag(promo_price > 0) OVER (PARTITION BY product_id, location_id ORDER BY date_retrieved, ingest_seq), false) AS prev
+  FROM clean WHERE date_retrieved IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN promo AND NOT prev THEN 1 ELSE 0 END)
+    OVER (PARTITION BY product_id, location_id ORDER BY date_retrieved, ingest_seq
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM flagged
+)
+SELECT product_id, location_id, CAST(run AS INTEGER) AS run, min(date_retrieved) AS start_date,
+  max(date_retrieved) AS end_date, CAST(count(*) AS BIGINT) AS observations, avg(promo_price) AS avg_promo_price,
+  avg(CASE WHEN regular_price > 0 THEN (regular_price - promo_price) / regular_price END) AS avg_discount
+FROM numbered WHERE promo
+GROUP BY product_id, location_id, run"""

@@ -35,6 +35,7 @@ CASES = [
     (analysis.observation_freshness_by_store, oracle.OBSERVATION_FRESHNESS_BY_STORE_SQL),
     (analysis.store_price_rank, oracle.STORE_PRICE_RANK_SQL),
     (analysis.chain_price_comparison, oracle.CHAIN_PRICE_COMPARISON_SQL),
+    (analysis.promo_runs, oracle.PROMO_RUNS_SQL),
 ]
 
 
