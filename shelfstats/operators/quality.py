@@ -99,14 +99,15 @@ def late_observation_report(raw: DataFrame, lateness_days: int = 7, rows_per_buc
     of all earlier buckets, and a window inside each bucket does the rest.
     """
     rows = raw.select("ingest_seq", pad_id("location_id").alias("location_id"), "date_retrieved")
+    # One scalar subquery gives the load-order range and row count.
     bounds = rows.agg(
-        F.min("ingest_seq").alias("_lo"), F.max("ingest_seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    n_buckets = F.greatest(F.ceil(bounds.select("_n").scalar() / F.lit(rows_per_bucket)), F.lit(1))
-    width = F.ceil((bounds.select("_hi").scalar() - bounds.select("_lo").scalar() + 1) / n_buckets)
-    bucketed = rows.withColumn(
-        "_b", F.floor((F.col("ingest_seq") - bounds.select("_lo").scalar()) / width)
-    )
+        F.struct(
+            F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.count(F.lit(1)).alias("n")
+        )
+    ).scalar()
+    n_buckets = F.greatest(F.ceil(bounds["n"] / F.lit(rows_per_bucket)), F.lit(1))
+    width = F.ceil((bounds["hi"] - bounds["lo"] + 1) / n_buckets)
+    bucketed = rows.withColumn("_b", F.floor((F.col("ingest_seq") - bounds["lo"]) / width))
     bucket_max = bucketed.groupBy("_b").agg(F.max("date_retrieved").alias("_bmax"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("_b", F.max("_bmax").over(before).alias("_prefix"))

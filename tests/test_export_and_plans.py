@@ -54,3 +54,12 @@ def test_cleaning_is_idempotent_on_its_output(spark, small):
     clean = clean_observations(read_table(spark, small, "price_observations"))
     again = clean.groupBy("product_id", "location_id", "date_retrieved").count().where("count > 1")
     assert again.count() == 0
+
+
+def test_late_report_does_not_depend_on_bucket_size(spark, small):
+    from shelfstats.operators.quality import late_observation_report
+
+    raw = read_table(spark, small, "price_observations")
+    one_bucket = rows_of_spark(late_observation_report(raw))
+    many_buckets = rows_of_spark(late_observation_report(raw, rows_per_bucket=997))
+    assert one_bucket and one_bucket == many_buckets
