@@ -122,3 +122,12 @@ def keyword_features(dataset: DataFrame, top: DataFrame, categories: Sequence[st
             F.try_element_at("zip_keyword_frequency", F.col("keyword")), F.lit(0).cast("bigint")
         ).alias("count"),
     )
+
+
+def keyword_feature_matrix(features: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Wide form of ``keyword_features``: one row per ZIP and category, one
+    column per keyword (0 when absent).  ``keywords`` names the columns, so
+    the pivot needs no extra pass to discover them; pass the top keywords,
+    a list bounded by ``n`` per category."""
+    wide = features.groupBy("zip_code", "product_category").pivot("keyword", list(keywords)).agg(F.sum("count"))
+    return wide.fillna(0, subset=list(keywords))
