@@ -96,3 +96,18 @@ def read_keys(spark: SparkSession, path: str) -> DataFrame:
 def append_keys(keys: DataFrame, path: str, column: str = "zip_code") -> None:
     """Append keys to a line-per-key text log."""
     keys.select(keys[column].cast("string").alias("value")).write.mode("append").text(path)
+
+
+def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Landed JSON-lines responses (or records) of table ``name`` with its
+    declared schema; fields the schema does not name are never parsed."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).json(path)
+
+
+def read_census_export(spark: SparkSession, path: str) -> DataFrame:
+    """A survey export CSV (headers such as GEO_ID, NAME, B01003_001E) as the
+    census_estimates table, all text; the label row is kept here and skipped
+    by ``operators.census.census_counts``."""
+    schema = TABLE_SCHEMAS["census_estimates"]
+    headers = {f.name: f.name.upper() for f in schema.fields}
+    return read_csv_table(spark, path, schema, na_tokens=(), header_names=headers)

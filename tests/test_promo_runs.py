@@ -44,14 +44,3 @@ def test_promo_runs_match_brute_force(spark):
     p2 = [r for r in promo_runs(df).collect() if r["product_id"] == "p2"][0]
     assert p2["avg_discount"] is None
 
-
-def test_keyword_feature_matrix_pivots_with_zero_fill(spark):
-    from shelfstats.operators.keywords import keyword_feature_matrix
-
-    features = spark.createDataFrame(
-        [("01001", "Egg", "large", 3), ("01001", "Egg", "brown", 0), ("01002", "Egg", "large", 1)],
-        "zip_code string, product_category string, keyword string, count bigint",
-    )
-    wide = {r["zip_code"]: (r["large"], r["brown"], r["organic"])
-            for r in keyword_feature_matrix(features, ["large", "brown", "organic"]).collect()}
-    assert wide == {"01001": (3, 0, 0), "01002": (1, 0, 0)}

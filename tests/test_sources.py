@@ -55,3 +55,27 @@ def test_assemble_and_append(spark):
     assert wide == {"01001": ("01001", 1.0, 5.0), "01002": ("01002", 2.0, None)}
     both = append_rows(a, b).collect()
     assert len(both) == 3 and set(both[0].asDict()) == {"zip_code", "total_population", "poverty_count"}
+
+
+def test_json_responses_read_with_declared_schema(spark, tiny, tmp_path):
+    from shelfstats.sources.responses import flatten_product_pages
+    from shelfstats.sources.tables import read_json_table
+
+    pages = read_table(spark, tiny, "product_pages")
+    pages.write.json(str(tmp_path / "pages"))
+    back = read_json_table(spark, str(tmp_path / "pages"), "product_pages")
+    assert_same_rows(rows_of_spark(flatten_product_pages(back)), rows_of_spark(flatten_product_pages(pages)))
+
+
+def test_census_export_csv_reaches_counts(spark, tmp_path):
+    from shelfstats.operators.census import census_counts
+    from shelfstats.sources.schemas import CENSUS_ESTIMATE_COLUMNS
+    from shelfstats.sources.tables import read_census_export
+
+    header = ["GEO_ID", "NAME", *[c.upper() for c in CENSUS_ESTIMATE_COLUMNS]]
+    label = ["Geography", "Geographic Area Name", *["Estimate!!Total"] * 15]
+    row = ["860Z200US00501", "ZCTA5 00501", "1200", "250,000+", *["10"] * 13]
+    (tmp_path / "census.csv").write_text("\n".join(",".join(f'"{v}"' for v in r) for r in (header, label, row)) + "\n")
+    counts = census_counts(read_census_export(spark, str(tmp_path / "census.csv"))).collect()
+    assert len(counts) == 1
+    assert (counts[0]["zip_code"], counts[0]["total_population"], counts[0]["median_household_income"]) == ("00501", 1200.0, None)
