@@ -658,3 +658,32 @@ SELECT product_id, location_id, CAST(run AS INTEGER) AS run, min(date_retrieved)
   avg(CASE WHEN regular_price > 0 THEN (regular_price - promo_price) / regular_price END) AS avg_discount
 FROM numbered WHERE promo
 GROUP BY product_id, location_id, run"""
+
+_FIRST_SIGHTINGS = """
+sightings AS ({flatten}),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY request_seq, position) AS rn
+    FROM sightings WHERE location_id IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+DISCOVER_STORES_SQL = f"""WITH {_FIRST_SIGHTINGS.format(flatten=FLATTEN_LOCATION_PAGES_SQL, key='location_id')}
+SELECT location_id, store_name, store_number, chain_name, division_number, address, city, state,
+  search_zip AS zip_code
+FROM firsts f
+WHERE {_pad('f.location_id')} NOT IN (SELECT {_pad('location_id')} FROM stores WHERE location_id IS NOT NULL)"""
+
+STREAM_STORE_DISCOVERY_SQL = f"""WITH {_FIRST_SIGHTINGS.format(flatten=FLATTEN_LOCATION_PAGES_SQL, key=_pad('location_id'))}
+SELECT {_pad('location_id')} AS location_id, store_name, store_number, chain_name, division_number, address, city,
+  state, search_zip AS zip_code
+FROM firsts"""
+
+STREAM_FETCH_LEDGER_SQL = f"""
+SELECT location_id, max(date_retrieved) AS last_fetch_date, CAST(count(*) AS BIGINT) AS fetch_count,
+  date_diff('day', max(date_retrieved), (SELECT max(date_retrieved) + 1 FROM product_pages)) >= 7 AS needs_data
+FROM (SELECT DISTINCT {_pad('location_id')} AS location_id, date_retrieved FROM product_pages WHERE status = 200)
+GROUP BY location_id"""
+
+STREAM_PRODUCT_STATS_SQL = PRODUCT_STATS_SQL
+MERGE_CLEAN_OBSERVATIONS_SQL = CLEAN_OBSERVATIONS_SQL

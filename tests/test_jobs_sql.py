@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfstats.plans import acquisition, analysis, oracle, quality
+from shelfstats.plans import acquisition, analysis, oracle, quality, streams
 from tests.frames import assert_matches_sql, duck
 
 CASES = [
@@ -44,3 +44,18 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), duck(folder), sql)
+
+
+STREAM_CASES = [
+    (acquisition.discover_stores, oracle.DISCOVER_STORES_SQL),
+    (streams.stream_store_discovery, oracle.STREAM_STORE_DISCOVERY_SQL),
+    (streams.stream_fetch_ledger, oracle.STREAM_FETCH_LEDGER_SQL),
+    (streams.stream_product_stats, oracle.STREAM_PRODUCT_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_job_matches_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, folder), duck(folder), sql)
