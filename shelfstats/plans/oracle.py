@@ -687,3 +687,62 @@ GROUP BY location_id"""
 
 STREAM_PRODUCT_STATS_SQL = PRODUCT_STATS_SQL
 MERGE_CLEAN_OBSERVATIONS_SQL = CLEAN_OBSERVATIONS_SQL
+
+_EGG_COLUMNS = (
+    "avg_price", "median_household_income", "poverty_rate", "snap_rate", "white_rate", "black_rate",
+    "american_indian_rate", "asian_rate", "other_race_rate", "two_or_more_races_rate", "high_school_rate",
+    "bachelors_rate", "masters_rate", "doctorate_rate",
+)
+_EGG_SELECT = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _EGG_COLUMNS)
+_EGG_NAMES = ", ".join(f"('{c}')" for c in _EGG_COLUMNS)
+
+EGG_PRICE_CORRELATIONS_SQL = f"""WITH {FINAL_DATASET_CTE},
+eggs AS (SELECT * FROM final WHERE lower(product_category) = 'egg'),
+fence AS (
+  SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM (
+    SELECT quantile_cont(avg_price, 0.25) AS q1, quantile_cont(avg_price, 0.75) AS q3 FROM eggs WHERE avg_price IS NOT NULL)
+),
+kept AS (SELECT e.* FROM eggs e, fence f WHERE e.avg_price BETWEEN f.lo AND f.hi),
+long AS (
+  UNPIVOT (SELECT row_number() OVER () AS rid, {_EGG_SELECT} FROM kept)
+  ON {", ".join(_EGG_COLUMNS)} INTO NAME col VALUE v
+),
+sums AS (
+  SELECT a.col AS column_a, b.col AS column_b,
+    regr_sxy(b.v, a.v) AS sxy, regr_sxx(b.v, a.v) AS sxx, regr_syy(b.v, a.v) AS syy
+  FROM long a JOIN long b ON a.rid = b.rid GROUP BY ALL
+),
+names AS (SELECT * FROM (VALUES {_EGG_NAMES}) t(c))
+SELECT x.c AS column_a, y.c AS column_b,
+  CASE WHEN s.sxx > 0 AND s.syy > 0 THEN
+    CASE WHEN x.c = y.c THEN 1.0 ELSE s.sxy / sqrt(s.sxx * s.syy) END END AS correlation
+FROM names x CROSS JOIN names y
+LEFT JOIN sums s ON s.column_a = x.c AND s.column_b = y.c"""
+
+
+def _edge(i: str) -> str:
+    return f"(CASE WHEN {i} >= 30 THEN high ELSE low + ({i}) * w END)"
+
+
+PRICE_HISTOGRAM_SQL = f"""WITH {FINAL_DATASET_CTE},{_LONG_PRICES},
+ranges AS (
+  SELECT product_category, field,
+    CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS low,
+    CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS high
+  FROM kept GROUP BY ALL
+),
+r AS (SELECT *, (high - low) / 30 AS w FROM ranges),
+located AS (
+  SELECT k.product_category, k.field, k.value, r.low, r.high, r.w,
+    CAST(least(greatest(floor((k.value - r.low) * (30.0 / (r.high - r.low))), 0), 29) AS INTEGER) AS g
+  FROM kept k JOIN r ON r.product_category = k.product_category AND r.field = k.field
+),
+fix1 AS (SELECT *, CASE WHEN value < {_edge('g')} THEN g - 1 ELSE g END AS g1 FROM located),
+fix2 AS (SELECT *, CASE WHEN value >= {_edge('g1 + 1')} AND g1 <> 29 THEN g1 + 1 ELSE g1 END AS g2 FROM fix1),
+bin_counts AS (SELECT product_category, field, g2 + 1 AS bin, CAST(count(*) AS BIGINT) AS n FROM fix2 GROUP BY ALL),
+grid AS (SELECT r.*, b.bin FROM r, range(1, 31) b(bin))
+SELECT g.product_category, g.field, CAST(g.bin AS INTEGER) AS bin,
+  CASE WHEN g.bin - 1 >= 30 THEN g.high ELSE g.low + (g.bin - 1) * g.w END AS bin_low,
+  CASE WHEN g.bin >= 30 THEN g.high ELSE g.low + g.bin * g.w END AS bin_high,
+  COALESCE(c.n, 0) AS count
+FROM grid g LEFT JOIN bin_counts c ON c.product_category = g.product_category AND c.field = g.field AND c.bin = g.bin"""

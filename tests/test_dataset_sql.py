@@ -31,3 +31,17 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_egg_correlations_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(analysis.egg_price_correlations(spark, folder), duck(folder), oracle.EGG_PRICE_CORRELATIONS_SQL)
+
+
+def test_histogram_matches_sql(spark, small):
+    # Bin assignment is discontinuous: two engines whose mean prices differ
+    # in the last bit can put a value lying exactly on an edge in different
+    # bins, so this comparison runs on a table without such values; the
+    # NumPy comparisons check edges on every table.
+    assert_matches_sql(analysis.price_histogram(spark, small), duck(small), oracle.PRICE_HISTOGRAM_SQL)
