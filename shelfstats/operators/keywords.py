@@ -131,3 +131,47 @@ def keyword_feature_matrix(features: DataFrame, keywords: Sequence[str]) -> Data
     a list bounded by ``n`` per category."""
     wide = features.groupBy("zip_code", "product_category").pivot("keyword", list(keywords)).agg(F.sum("count"))
     return wide.fillna(0, subset=list(keywords))
+
+
+def keyword_price_premium(stats: DataFrame, n: int = 20, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Mean unit price of products whose description carries a keyword
+    against those of the same category that do not, for the ``n`` keywords
+    found in the most product-statistics rows of each category.
+
+    Each row counts a keyword once, however often its description repeats
+    it.  Sums and counts are combined partially per (category, keyword), and
+    the category totals give the "without" side by subtraction, so no row is
+    ever paired with another.
+    """
+    words = F.filter(
+        F.transform(tokenize("description"), lambda t: clean_token(t)),
+        lambda w: (w != "") & ~w.isin(*stop_words),
+    )
+    tokens = stats.where(F.col("description").isNotNull()).select(
+        "product_category", "avg_price", F.explode(F.array_distinct(words)).alias("keyword")
+    )
+    per_keyword = tokens.groupBy("product_category", "keyword").agg(
+        F.count(F.lit(1)).alias("rows_with"),
+        F.sum("avg_price").alias("_sum_with"),
+        F.count("avg_price").alias("_n_with"),
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("product_category").orderBy(F.col("rows_with").desc(), F.col("keyword").asc())
+    )
+    top = per_keyword.withColumn("rank", rank).where(F.col("rank") <= n)
+    totals = stats.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("avg_price").alias("_sum"), F.count("avg_price").alias("_n")
+    )
+    joined = top.join(totals, "product_category")
+    with_avg = F.try_divide(F.col("_sum_with"), F.col("_n_with"))
+    without_avg = F.try_divide(F.col("_sum") - F.coalesce(F.col("_sum_with"), F.lit(0.0)), F.col("_n") - F.col("_n_with"))
+    return joined.select(
+        "product_category",
+        F.col("rank").cast("int").alias("rank"),
+        "keyword",
+        "rows_with",
+        (F.col("_rows") - F.col("rows_with")).alias("rows_without"),
+        with_avg.alias("avg_price_with"),
+        without_avg.alias("avg_price_without"),
+        (with_avg - without_avg).alias("premium"),
+    )

@@ -10,7 +10,7 @@ from shelfstats.operators import keywords as keyword_ops
 from shelfstats.operators import stats as stats_ops
 from shelfstats.operators import trends as trend_ops
 from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS
-from shelfstats.operators.rollups import attach_zip
+from shelfstats.operators.rollups import attach_zip, product_stats
 from shelfstats.operators.stores import select_category
 from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset
 from shelfstats.session import day_after_latest, output_path
@@ -194,3 +194,8 @@ def observation_freshness_by_store(spark: SparkSession, folder: str, as_of: str
 def promo_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive promoted observations per product and store."""
     return trend_ops.promo_runs(clean_table(spark, folder))
+
+
+def keyword_price_premium(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Price premium of products whose description carries each top keyword."""
+    return keyword_ops.keyword_price_premium(product_stats(clean_table(spark, folder)), n)

@@ -746,3 +746,32 @@ SELECT g.product_category, g.field, CAST(g.bin AS INTEGER) AS bin,
   CASE WHEN g.bin >= 30 THEN g.high ELSE g.low + g.bin * g.w END AS bin_high,
   COALESCE(c.n, 0) AS count
 FROM grid g LEFT JOIN bin_counts c ON c.product_category = g.product_category AND c.field = g.field AND c.bin = g.bin"""
+
+KEYWORD_PRICE_PREMIUM_SQL = rf"""WITH {STANDARD_OBSERVATIONS_CTE},{PRODUCT_STATS_CTE},
+rows AS (
+  SELECT product_category, avg_price,
+    list_distinct(list_filter(
+      list_transform(regexp_split_to_array(lower(description), '[\s\p{{Z}}]+'), lambda t: regexp_replace(t, '[^a-z]', '', 'g')),
+      lambda w: w <> '' AND w NOT IN ('egg', 'eggs', 'bread'))) AS words
+  FROM pstats WHERE description IS NOT NULL
+),
+per_keyword AS (
+  SELECT product_category, keyword, CAST(count(*) AS BIGINT) AS rows_with, sum(avg_price) AS sum_with,
+    count(avg_price) AS n_with
+  FROM (SELECT product_category, avg_price, unnest(words) AS keyword FROM rows) GROUP BY ALL
+),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY rows_with DESC, keyword) AS rank FROM per_keyword)
+  WHERE rank <= 20
+),
+totals AS (
+  SELECT product_category, count(*) AS n_rows, sum(avg_price) AS s, count(avg_price) AS n FROM pstats GROUP BY ALL
+)
+SELECT t.product_category, CAST(t.rank AS INTEGER) AS rank, t.keyword, t.rows_with,
+  CAST(c.n_rows - t.rows_with AS BIGINT) AS rows_without,
+  CASE WHEN t.n_with > 0 THEN t.sum_with / t.n_with END AS avg_price_with,
+  CASE WHEN c.n - t.n_with > 0 THEN (c.s - COALESCE(t.sum_with, 0)) / (c.n - t.n_with) END AS avg_price_without,
+  CASE WHEN t.n_with > 0 THEN t.sum_with / t.n_with END
+    - CASE WHEN c.n - t.n_with > 0 THEN (c.s - COALESCE(t.sum_with, 0)) / (c.n - t.n_with) END AS premium
+FROM top t JOIN totals c ON c.product_category = t.product_category"""

@@ -45,3 +45,9 @@ def test_histogram_matches_sql(spark, small):
     # bins, so this comparison runs on a table without such values; the
     # NumPy comparisons check edges on every table.
     assert_matches_sql(analysis.price_histogram(spark, small), duck(small), oracle.PRICE_HISTOGRAM_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_keyword_premium_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(analysis.keyword_price_premium(spark, folder), duck(folder), oracle.KEYWORD_PRICE_PREMIUM_SQL)
