@@ -172,3 +172,40 @@ def promo_runs(clean: DataFrame) -> DataFrame:
             F.avg(discount).alias("avg_discount"),
         )
     )
+
+
+def price_index_by_zip(clean: DataFrame, geocoded_stores: DataFrame) -> DataFrame:
+    """Weekly chained unit-price index per ZIP and category.
+
+    A product at a store gets one weekly price, the mean of its positive unit
+    prices that week.  Between consecutive weeks, the pairs priced in both
+    give price relatives; their geometric mean is the week's link, and the
+    index chains the links from 1.0 in the first week the ZIP and category
+    are observed (a week without matched pairs carries the index over).
+    Windows run per product-store pair and per ZIP and category, so no task
+    sees more than one pair's or one ZIP's weeks.
+    """
+    dated = clean.where(F.col("date_retrieved").isNotNull() & (F.col("price_per_unit") > 0))
+    weekly = dated.groupBy(
+        "product_id", "location_id", "product_category", week_start("date_retrieved").alias("week_start")
+    ).agg(F.avg("price_per_unit").alias("_price"))
+    pair = Window.partitionBy("product_id", "location_id", "product_category").orderBy("week_start")
+    linked = weekly.withColumns(
+        {"_prev_price": F.lag("_price").over(pair), "_prev_week": F.lag("week_start").over(pair)}
+    )
+    matched = F.col("_prev_week") == F.date_sub(F.col("week_start"), 7)
+    linked = linked.withColumn("_log_relative", F.when(matched, F.log(F.col("_price") / F.col("_prev_price"))))
+    per_week = (
+        attach_zip(linked, geocoded_stores)
+        .groupBy("zip_code", "product_category", "week_start")
+        .agg(F.count("_log_relative").alias("matched_pairs"), F.avg("_log_relative").alias("_link"))
+    )
+    chain = Window.partitionBy("zip_code", "product_category").orderBy("week_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    first_week = F.row_number().over(Window.partitionBy("zip_code", "product_category").orderBy("week_start")) == 1
+    link = F.when(first_week, F.lit(0.0)).otherwise(F.coalesce(F.col("_link"), F.lit(0.0)))
+    return per_week.withColumn("_l", link).select(
+        "zip_code", "product_category", "week_start", "matched_pairs",
+        F.exp(F.sum("_l").over(chain)).alias("price_index"),
+    )

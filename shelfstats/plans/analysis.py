@@ -199,3 +199,9 @@ def promo_runs(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_price_premium(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Price premium of products whose description carries each top keyword."""
     return keyword_ops.keyword_price_premium(product_stats(clean_table(spark, folder)), n)
+
+
+def price_index_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly chained unit-price index per ZIP and category."""
+    stages = dataset_stages(spark, folder, lazy=True)
+    return trend_ops.price_index_by_zip(stages.clean, stages.geocoded_stores)

@@ -775,3 +775,25 @@ SELECT t.product_category, CAST(t.rank AS INTEGER) AS rank, t.keyword, t.rows_wi
   CASE WHEN t.n_with > 0 THEN t.sum_with / t.n_with END
     - CASE WHEN c.n - t.n_with > 0 THEN (c.s - COALESCE(t.sum_with, 0)) / (c.n - t.n_with) END AS premium
 FROM top t JOIN totals c ON c.product_category = t.product_category"""
+
+PRICE_INDEX_BY_ZIP_SQL = f"""WITH {STANDARD_OBSERVATIONS_CTE},{GEOCODED_STORES_CTE},
+weekly AS (
+  SELECT product_id, location_id, product_category, CAST(date_trunc('week', date_retrieved) AS DATE) AS week_start,
+    avg(price_per_unit) AS price
+  FROM clean WHERE date_retrieved IS NOT NULL AND price_per_unit > 0 GROUP BY ALL
+),
+linked AS (
+  SELECT *,
+    CASE WHEN lag(week_start) OVER w = week_start - 7 THEN ln(price / lag(price) OVER w) END AS log_relative
+  FROM weekly
+  WINDOW w AS (PARTITION BY product_id, location_id, product_category ORDER BY week_start)
+),
+per_week AS (
+  SELECT g.zip_code, l.product_category, l.week_start, CAST(count(l.log_relative) AS BIGINT) AS matched_pairs,
+    avg(l.log_relative) AS link
+  FROM linked l JOIN gstores g ON g.location_id = l.location_id WHERE g.zip_code IS NOT NULL GROUP BY ALL
+)
+SELECT zip_code, product_category, week_start, matched_pairs,
+  exp(sum(CASE WHEN rn = 1 THEN 0.0 ELSE COALESCE(link, 0.0) END)
+      OVER (PARTITION BY zip_code, product_category ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index
+FROM (SELECT *, row_number() OVER (PARTITION BY zip_code, product_category ORDER BY week_start) AS rn FROM per_week)"""

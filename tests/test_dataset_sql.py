@@ -51,3 +51,9 @@ def test_histogram_matches_sql(spark, small):
 def test_keyword_premium_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(analysis.keyword_price_premium(spark, folder), duck(folder), oracle.KEYWORD_PRICE_PREMIUM_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_price_index_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(analysis.price_index_by_zip(spark, folder), duck(folder), oracle.PRICE_INDEX_BY_ZIP_SQL)

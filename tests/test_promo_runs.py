@@ -44,3 +44,26 @@ def test_promo_runs_match_brute_force(spark):
     p2 = [r for r in promo_runs(df).collect() if r["product_id"] == "p2"][0]
     assert p2["avg_discount"] is None
 
+
+
+def test_price_index_chains_geometric_links(spark):
+    import math
+
+    from shelfstats.operators.trends import price_index_by_zip
+
+    w1, w2, w4 = dt.date(2025, 3, 3), dt.date(2025, 3, 10), dt.date(2025, 3, 24)
+    rows = [
+        ("a", "00000001", w1, 1.0), ("a", "00000001", w2, 2.0),      # doubles
+        ("b", "00000001", w1, 4.0), ("b", "00000001", w2, 2.0),      # halves
+        ("c", "00000001", w2, 1.0), ("c", "00000001", w4, 3.0),      # not consecutive
+        ("a", "00000001", w4, 8.0),
+    ]
+    clean = spark.createDataFrame(
+        [(p, s, d, "Egg", v, i) for i, (p, s, d, v) in enumerate(rows)],
+        "product_id string, location_id string, date_retrieved date, product_category string, price_per_unit double, ingest_seq bigint",
+    )
+    stores = spark.createDataFrame([("00000001", "01001")], "location_id string, zip_code string")
+    got = {r["week_start"]: (r["matched_pairs"], r["price_index"]) for r in price_index_by_zip(clean, stores).collect()}
+    assert got[w1] == (0, 1.0)
+    assert got[w2][0] == 2 and math.isclose(got[w2][1], 1.0)
+    assert got[w4][0] == 0 and math.isclose(got[w4][1], 1.0)
