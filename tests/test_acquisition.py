@@ -132,7 +132,6 @@ def test_discovery_keeps_first_sighting_and_skips_known_ids(spark, small):
     known = read_table(spark, small, "stores")
     new = stores.discover_stores(sightings, known)
     padded_known = {r[0] for r in known.select(stores.pad_id("location_id")).collect()}
-    assert all(stores.pad_id is not None for _ in [0])
     assert not {r[0] for r in new.select(stores.pad_id("location_id")).collect()} & padded_known
     assert new.count() == new.select("location_id").distinct().count()
 

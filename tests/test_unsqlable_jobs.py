@@ -4,7 +4,6 @@ sample tables."""
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfstats.plans import acquisition, analysis, oracle
