@@ -44,6 +44,9 @@ def append_observations(df: DataFrame, path: str, run_id: str | None = None) ->
     """
     if df.isEmpty():
         return False
+    # Range-partitioned on (day, product), each task writes a contiguous
+    # slice into few day folders instead of one file per task and day.
+    df = df.repartitionByRange("date_retrieved", "product_id")
     if run_id is None:
         write_table(df, path, ["date_retrieved"], mode="append")
         return True
