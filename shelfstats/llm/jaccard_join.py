@@ -4,18 +4,19 @@ N-grams are ordered by hash, and this global order is cut into fragments:
 
 * Two sets above the threshold differ in so few n-grams that, with more
   fragments than that, at least one fragment holds the same n-grams in both.
-  Fragments of equal content are the candidates; no link is missed.
-* Candidates are verified by counting the overlap of each pair in every
-  fragment of a coarser cut on its own and summing the counts per pair.
-
-Equal sets are one node from the start.  Nodes are first compared with few
-partners each; after that only candidates that are not connected yet are, so
-large groups of near copies do not turn into all their pairs.  N-grams, sets
-and nodes are told apart by 64-bit hashes.
+  Sets that share a fragment's content form families; no link is missed.
+* Within a family, the overlaps of all pairs are counted in each fragment of a
+  coarser cut on its own and summed per pair.  Large families are compared in
+  square tiles, and only links that connect something leave a tile.
+
+Equal sets are one node from the start.  N-grams, sets and fragments are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,8 +31,9 @@ from shelfstats.llm.tables import stored
 from shelfstats.llm.text import Words, mixed, rolling
 
 FRAGMENTS = 16
-_PAIRS_PER_BLOCK = 50_000
-_PAIRS_AT_ONCE = 5_000
+_SIZE_CLASSES = sorted({math.ceil(2 ** (k / 2)) for k in range(80)})
+_NODES_PER_TILE = 1000
+_LAST = np.iinfo(np.int64).max
 _SHINGLES_PER_BUCKET = 5_000_000
 
 
@@ -69,27 +71,29 @@ def _described(docs: DataFrame, threshold: Threshold) -> DataFrame:
 def _fragment_keys(members: np.ndarray, threshold: Threshold) -> np.ndarray:
     """Hashes of the contents of one set's fragments.
 
-    Sets are compared within a class of sizes up to twice its start; those close
-    to the next class's sizes join it as well.  Empty fragments count only where
-    the others are too few to be sure of an equal one.
+    Sets are compared within a class of similar sizes, and join the next classes
+    as far as linked sets may reach.  Fragments of few n-grams, which unrelated
+    texts may share, count only where the others are too few to be sure of an
+    equal one; the same rule on both sides of a link leaves one in common.
     """
     size, keys = len(members), []
-    start = 1 << (size.bit_length() - 1)
-    classes = [start] + [2 * start] * (threshold.whole * size >= threshold.part * 2 * start)
-    for first in classes:
-        last = 2 * first - 1
-        most = threshold.differing(2 * last)
-        if not most:
+    own = bisect_right(_SIZE_CLASSES, size) - 1
+    for first, following in zip(_SIZE_CLASSES[own:], _SIZE_CLASSES[own + 1 :]):
+        if threshold.whole * size < threshold.part * first:
+            break
+        last = following - 1
+        most = threshold.differing(size + min(last, threshold.whole * size // threshold.part))
+        if not threshold.differing(2 * last):
             continue
-        count = most + most // 16 + 2
+        count = threshold.differing(2 * last) * 13 // 10 + 2
         fragment = ((members >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        filled = np.bincount(fragment.astype(np.int64), minlength=count)
+        least = next((n for n in (3, 2, 1) if np.count_nonzero(filled >= n) > most), 0)
+        content = np.zeros(count, np.uint64)
         starts = np.flatnonzero(np.diff(fragment, prepend=np.uint64(count)))
-        content = np.add.reduceat(mixed(members, 2), starts)
-        place = fragment[starts]
-        if len(starts) <= threshold.differing(size + min(last, threshold.whole * size // threshold.part)):
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place)
-            content, place = np.concatenate((content, np.zeros(len(empty), np.uint64))), np.concatenate((place, empty))
-        keys.append(mixed(content + place * np.uint64(0x9E3779B97F4A7C15), first))
+        content[fragment[starts]] = np.add.reduceat(mixed(members, 2), starts)
+        place = np.flatnonzero(filled >= least)
+        keys.append(mixed(content[place] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), first))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -128,83 +132,88 @@ def _shared_fragments(docs: DataFrame, threshold: Threshold, buckets: int) -> Da
     return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, node bigint")
 
 
-def _segments(docs: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each document's n-grams by fragment of the global order."""
+def _members(docs: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each document's node with its n-grams."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(32)) // np.uint64(FRAGMENTS) << np.uint64(32)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, nodes = _sets(batch["text"], threshold.words)
-            parts = [(n, f, p.tobytes()) for n, s in zip(nodes.tolist(), sets) for f, p in enumerate(np.split(s, np.searchsorted(s, edges))) if len(p)]
-            columns = list(zip(*parts)) or [(), (), ()]
-            yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.binary())], ["node", "fragment", "members"])
-
-    return docs.select("text").mapInArrow(cut, "node bigint, fragment int, members binary")
-
-
-def _overlaps(members: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Partial overlap and sizes of every pair in one fragment."""
-    nodes, first = np.unique(members["node"].to_numpy(), return_index=True)
-    values = [np.frombuffer(members["members"][int(i)].as_py(), np.uint64) for i in first]
-    sizes = np.array([0, *map(len, values)])[1:]
-    ranks = np.unique(np.concatenate([*values, np.zeros(0, np.uint64)]), return_inverse=True)[1].astype(np.int64)
-    starts, span = np.concatenate(([0], np.cumsum(sizes))), len(ranks) + 1
-    codes = np.repeat(np.arange(len(nodes)), sizes) * span + ranks
-    sides = []
-    for side in ("a", "b"):
-        wanted = pairs[side].to_numpy()
-        at = np.minimum(np.searchsorted(nodes, wanted), max(len(nodes) - 1, 0))
-        sides.append((at, nodes[at] == wanted if len(nodes) else np.zeros(len(wanted), bool)))
-    (a, has_a), (b, has_b) = sides
-    overlap = np.zeros(len(a), np.int64)
-    both = np.flatnonzero(has_a & has_b)
-    for at in range(0, len(both), _PAIRS_AT_ONCE):
-        some = both[at : at + _PAIRS_AT_ONCE]
-        each = sizes[a[some]]
-        pair = np.repeat(np.arange(len(some)), each)
-        spot = np.arange(len(pair)) - np.repeat(np.cumsum(each) - each, each) + np.repeat(starts[a[some]], each)
-        sought = b[some][pair] * span + ranks[spot]
-        found = codes[np.minimum(np.searchsorted(codes, sought), len(codes) - 1)] == sought
-        overlap[some] = np.bincount(pair[found], minlength=len(some))
-    size = lambda at, has: np.where(has, sizes[at], 0) if len(nodes) else np.zeros(len(at), np.int64)
-    return pa.table({"a": pairs["a"], "b": pairs["b"], "overlap": overlap, "size_a": size(a, has_a), "size_b": size(b, has_b)})
-
-
-def _linked(pairs: DataFrame, segments: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) of nodes above the threshold."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    blocks = 1 + pairs.count() // _PAIRS_PER_BLOCK
-    placed = pairs.withColumn("block", F.pmod(F.xxhash64("a"), F.lit(blocks)))
-    needed = placed.select(F.col("block").alias("side"), F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = placed.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    members = segments.join(needed, "node").select("side", "fragment", "node", "members")
-    counted = (
-        members.groupBy("side", "fragment")
-        .cogroup(asked.groupBy("block", "fragment"))
-        .applyInArrow(_overlaps, "a bigint, b bigint, overlap bigint, size_a bigint, size_b bigint")
+            yield pa.record_batch([pa.array(nodes), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "members"])
+
+    return docs.select("text").mapInArrow(listed, "node bigint, members binary")
+
+
+def _overlap(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Common n-grams of all pairs of sets, summed over fragments of their order."""
+    edges = (np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(32)) // np.uint64(FRAGMENTS) << np.uint64(32)
+    cuts = [[(0, *np.searchsorted(s, edges), len(s)) for s in side] for side in (left, right)]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for fragment in range(FRAGMENTS):
+        parts = [[s[c[fragment] : c[fragment + 1]] for s, c in zip(side, cut)] for side, cut in zip((left, right), cuts)]
+        flat = [np.concatenate(p) for p in parts]
+        common = np.intersect1d(*(np.unique(f) for f in flat), assume_unique=True)
+        present = []
+        for part, values in zip(parts, flat):
+            own = np.repeat(np.arange(len(part)), [len(x) for x in part])
+            place = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
+            hit = common[place] == values if len(common) else np.zeros(len(values), bool)
+            present.append(np.zeros((len(part), len(common)), np.float32))
+            present[-1][own[hit], place[hit]] = 1
+        total += present[0] @ present[1].T
+    return total
+
+
+def _connections(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few pairs of nodes that connect what a matrix of links connects."""
+    label = np.minimum.reduce([np.where(linked, right, _LAST).min(axis=1), left])
+    while True:
+        across = np.minimum(np.where(linked, label[:, None], _LAST).min(axis=0), right)
+        lower = np.minimum(np.where(linked, across, _LAST).min(axis=1), label)
+        if (lower == label).all():
+            return np.concatenate((left, right)), np.concatenate((label, across))
+        label = lower
+
+
+def _tile_links(threshold: Threshold):
+    def linked(tile: pa.Table) -> pa.Table:
+        """Links of the families of one tile, between its first and second part."""
+        first, second = tile["low"][0].as_py(), tile["high"][0].as_py()
+        nodes, where = np.unique(tile["node"].to_numpy(), return_index=True)
+        families, parts = tile["family"].to_numpy()[where], tile["part"].to_numpy()[where]
+        sets = [np.frombuffer(tile["members"][int(i)].as_buffer(), np.uint64) for i in where]
+        order = np.argsort(families, kind="stable")
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for family in np.split(order, np.flatnonzero(np.diff(families[order])) + 1):
+            left, right = family[parts[family] == first], family[parts[family] == second]
+            if not len(left) or not len(right):
+                continue
+            overlap = _overlap([sets[i] for i in left], [sets[i] for i in right])
+            sizes = [np.array([len(sets[i]) for i in side]) for side in (left, right)]
+            union = sizes[0][:, None] + sizes[1] - overlap.astype(np.int64)
+            above = threshold.whole * overlap.astype(np.int64) >= threshold.part * union
+            found.append(_connections(above, nodes[left], nodes[right]))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return linked
+
+
+def _links(members: DataFrame, families: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links that connect the nodes of every family, compared tile by tile.
+
+    Families beyond the size of a tile are split by hash and compared part
+    against part; small ones share tiles.
+    """
+    sizes = families.groupBy("family").agg(F.count("*").alias("size"))
+    tiles = 1 + families.count() // _NODES_PER_TILE
+    split = families.join(sizes, "family").withColumn("parts", F.ceil(F.col("size") / _NODES_PER_TILE))
+    split = split.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    placed = members.join(split, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(tiles)))
+    placed = placed.select(
+        tile.alias("tile"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "family", "node", "part", "members"
     )
-    total = counted.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("overlap", "size_a", "size_b")))
-    union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-    return stored(total.where(threshold.whole * F.col("overlap") >= threshold.part * union).select("a", "b"), "linked")
-
-
-def _first_partners(shared: DataFrame) -> DataFrame:
-    """Up to four partners for each node: pseudo-random holders of its fragments."""
-    chosen = shared.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("partner"))
-    order = F.xxhash64("key", F.lit(7))
-    picks = (F.min_by("partner", "key"), F.max_by("partner", "key"), F.min_by("partner", order), F.max_by("partner", order))
-    partners = shared.join(chosen, "key").where("node <> partner").groupBy("node").agg(F.array(*picks).alias("partners"))
-    return partners.select(F.col("node").alias("a"), F.explode("partners").alias("b"))
-
-
-def _unconnected(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """All candidate pairs whose nodes lie in different components so far."""
-    placed = shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed.distinct(), "placed")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    left = placed.join(open_keys, "key")
-    right = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    return left.withColumnRenamed("node", "a").join(right, "key").where("component < other").select("a", "b")
+    return placed.groupBy("tile", "low", "high").applyInArrow(_tile_links(threshold), "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
@@ -221,10 +230,11 @@ def join_similar(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFra
     buckets = 16 + (described.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_BUCKET
     shared = stored(_shared_fragments(known, threshold, buckets), "shared-fragments")
     chosen = sets.join(shared.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"))
-    segments = stored(_segments(known.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), threshold), "segments")
-    links = _linked(_first_partners(shared), segments, threshold)
-    rest = _linked(_unconnected(shared, connected_components(links)), segments, threshold)
-    components = connected_components(links.unionAll(rest))
+    first = shared.groupBy("key").agg(F.min("node").alias("b"))
+    families = connected_components(shared.join(first, "key").select(F.col("node").alias("a"), "b"))
+    families = stored(families.withColumnRenamed("component", "family"), "families")
+    members = _members(known.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), threshold)
+    components = connected_components(_links(members, families, threshold))
     grouped = stored(
         sets.join(components, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "grouped"
     )
