@@ -31,6 +31,7 @@ from shelfstats.llm.text import Words
 CLASSES = 8192  # the end of a text is one class more
 _ENDING = 4
 _STRETCH = 32
+_STRETCHES_AT_ONCE = 8192
 _TEXTS_PER_BLOCK = 2500
 _WORDS_PER_BUCKET = 20_000_000
 _UNSEEN = 0.1
@@ -165,24 +166,32 @@ def expected_counts(model: MarkovModel, block: Block) -> np.ndarray:
     starts = np.repeat(block.starts[block.training], pieces) + nth * _STRETCH
     sizes = np.minimum(_STRETCH, np.repeat(lengths, pieces) - nth * _STRETCH)
     order = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    _, steps = _forward(model, block.classes, starts, sizes, keep=True)
-    shares, after = np.zeros((len(block.classes), states)), None
+    for at in range(0, len(order), _STRETCHES_AT_ONCE):
+        some = order[at : at + _STRETCHES_AT_ONCE]
+        _add_stretches(counts, model, block.classes, starts[some], sizes[some])
+    return counts
+
+
+def _add_stretches(counts: np.ndarray, model: MarkovModel, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+    """Add the expected counts of stretches sorted from long to short."""
+    _, steps = _forward(model, classes, starts, sizes, keep=True)
+    seen_classes, shares, after = [], [], None
     for step in range(len(steps) - 1, -1, -1):
-        state, _ = steps[step]
+        state, scale = steps[step]
         back = np.ones_like(state)
         if after is not None:
-            ahead, scale, count = after
-            seen = ahead * model.emits[block.classes[starts[:count] + step + 1]] / scale[:, None]
+            ahead, next_scale = after
+            count = len(ahead)
+            seen = ahead * model.emits[classes[starts[:count] + step + 1]] / next_scale[:, None]
             back[:count] = seen @ model.moves.T
             counts[CLASSES + 1 : -1] += state[:count].T @ seen * model.moves
-        shares[starts[: len(state)] + step] = state * back
-        after = (back, steps[step][1], len(state))
-    if after is not None:
-        counts[-1] = (steps[0][0] * after[0]).sum(axis=0)
-    for state in range(states):
-        counts[: CLASSES + 1, state] = np.bincount(block.classes, shares[:, state], CLASSES + 1)
-    return counts
+        seen_classes.append(classes[starts[: len(state)] + step])
+        shares.append(state * back)
+        after = (back, scale)
+    counts[-1] += shares[-1].sum(axis=0)
+    drawn, shared = np.concatenate(seen_classes), np.concatenate(shares)
+    for state in range(shared.shape[1]):
+        counts[: CLASSES + 1, state] += np.bincount(drawn, shared[:, state], CLASSES + 1)
 
 
 def _summed(blocks: DataFrame, height: int, states: int, count) -> np.ndarray:

@@ -26,6 +26,7 @@ from shelfstats.llm.tables import stored
 from shelfstats.llm.text import Words, mixed, rolling
 
 _PAIRS_PER_BLOCK = 4_000
+_AHEAD = 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id bigint, first_word int, end_word int, first_id bigint, similarity double"
 
@@ -93,7 +94,11 @@ def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
-    """``key``, ``doc_id`` of windows whose minimum is also another document's."""
+    """``key``, ``doc_id`` of windows whose minimum is also another document's.
+
+    The key covers _AHEAD more words than the shingle, as short phrases recur in
+    unrelated texts.
+    """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,9 +110,9 @@ def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
             for salt in range(kind.hashes):
                 values = np.where(flat > 0, mixed(flat, salt + 3) | np.uint64(1), np.uint64(0))
                 at, _, _ = compact_windows(values, kind.width)
-                found = np.unique(np.stack((values[at], row[at].astype(np.uint64))), axis=1)
-                keys.append(mixed(found[0], salt))
-                owners.append(ids[found[1].astype(np.int64)])
+                ahead = flat[np.minimum(at + _AHEAD, len(flat) - 1)]
+                keys.append(mixed(values[at] * np.uint64(3) + ahead, salt))
+                owners.append(ids[row[at]])
             key = np.concatenate(keys)
             short = (key >> np.uint64(32)).astype(np.uint32)
             yield packed(key % np.uint64(buckets), {"keys": short, "docs": np.concatenate(owners)})
@@ -143,6 +148,20 @@ def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int
     return [(a, b + kind.shingle - 1, n / (2 * (b - a) - n)) for a, b, n in spans if b - a >= kind.width]
 
 
+def _blocks(pairs: DataFrame) -> DataFrame:
+    """Pairs with the ``block`` that verifies them.
+
+    Documents that repeat the same first one come together, so that its text is
+    sent once; where they are too many, they are split.
+    """
+    blocks = 1 + pairs.count() // _PAIRS_PER_BLOCK
+    homes = pairs.groupBy("doc_id").agg(F.min("first_id").alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / _PAIRS_PER_BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    block = F.pmod(F.xxhash64("home", part), F.lit(blocks)).alias("block")
+    return pairs.join(homes.join(sizes, "home").select("doc_id", block), "doc_id")
+
+
 def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     """The passages of each document that a document of smaller ``doc_id`` has too.
 
@@ -156,8 +175,7 @@ def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     windows = stored(_shared_windows(known, kind, buckets), "shared-windows")
     first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     pairs = stored(windows.join(first, "key").where("doc_id <> first_id").select("doc_id", "first_id").distinct(), "passage-pairs")
-    blocks = 1 + pairs.count() // _PAIRS_PER_BLOCK
-    placed = pairs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    placed = stored(_blocks(pairs), "passage-blocks")
     needed = placed.select(F.col("block").alias("side"), F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
 
     def verified(texts: pa.Table, pairs: pa.Table) -> pa.Table:
