@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfstats.llm.text import Words
+from shelfstats.llm.text import Words, parts
 
 LONG_WORD = 4096
 _PIECE = 1024
 _WORDS_AT_ONCE = 20_000
 _TEXTS_AT_ONCE = 500
+_TEXTS_PER_VOCABULARY = 5000
 
 Token = tuple[int, int, int]  # id, first character, character after the last
 
@@ -70,8 +71,8 @@ def encode_long(tokenizer: Tokenizer, text: str, piece: int = _PIECE) -> list[in
     Special tokens written in the text divide it, as nothing merges across them.
     """
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    parts = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
-    return [i for part in parts for i in ([special[part]] if part in special else _tree_encoded(tokenizer, part, piece))]
+    pieces = re.split("(" + "|".join(map(re.escape, special)) + ")", text) if special else [text]
+    return [i for part in pieces for i in ([special[part]] if part in special else _tree_encoded(tokenizer, part, piece))]
 
 
 def _tree_encoded(tokenizer: Tokenizer, text: str, piece: int) -> list[int]:
@@ -116,7 +117,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
+        for batch in parts(batches, _TEXTS_PER_VOCABULARY):
             words = Words(batch["text"], lower=False)
             ids, starts = encode_words(tokenizer, words.vocabulary.to_pylist())
             lengths = np.diff(starts)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfstats.llm.components import connected_components
 from shelfstats.llm.packing import packed, unpacked
 from shelfstats.llm.tables import stored
-from shelfstats.llm.text import Words, mixed, rolling
+from shelfstats.llm.text import Words, mixed, parts, rolling
 
 FRAGMENTS = 16
 _SIZE_CLASSES = sorted({math.ceil(2 ** (k / 2)) for k in range(80)})
@@ -61,7 +61,7 @@ def _sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _described(docs: DataFrame, threshold: Threshold) -> DataFrame:
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets, nodes = _sets(batch["text"], threshold.words)
             yield pa.record_batch([batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(nodes)], ["doc_id", "n_shingles", "node"])
 
@@ -105,7 +105,7 @@ def _shared_fragments(docs: DataFrame, threshold: Threshold, buckets: int) -> Da
     """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets, nodes = _sets(batch["text"], threshold.words)
             first = [i for i in np.unique(nodes, return_index=True)[1] if len(sets[i])]
             keys = [_fragment_keys(sets[i], threshold) for i in first]
@@ -136,7 +136,7 @@ def _members(docs: DataFrame, threshold: Threshold) -> DataFrame:
     """Each document's node with its n-grams."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets, nodes = _sets(batch["text"], threshold.words)
             yield pa.record_batch([pa.array(nodes), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "members"])
 
@@ -149,11 +149,11 @@ def _overlap(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     cuts = [[(0, *np.searchsorted(s, edges), len(s)) for s in side] for side in (left, right)]
     total = np.zeros((len(left), len(right)), np.float32)
     for fragment in range(FRAGMENTS):
-        parts = [[s[c[fragment] : c[fragment + 1]] for s, c in zip(side, cut)] for side, cut in zip((left, right), cuts)]
-        flat = [np.concatenate(p) for p in parts]
+        pieces = [[s[c[fragment] : c[fragment + 1]] for s, c in zip(side, cut)] for side, cut in zip((left, right), cuts)]
+        flat = [np.concatenate(p) for p in pieces]
         common = np.intersect1d(*(np.unique(f) for f in flat), assume_unique=True)
         present = []
-        for part, values in zip(parts, flat):
+        for part, values in zip(pieces, flat):
             own = np.repeat(np.arange(len(part)), [len(x) for x in part])
             place = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
             hit = common[place] == values if len(common) else np.zeros(len(values), bool)
@@ -179,12 +179,12 @@ def _tile_links(threshold: Threshold):
         """Links of the families of one tile, between its first and second part."""
         first, second = tile["low"][0].as_py(), tile["high"][0].as_py()
         nodes, where = np.unique(tile["node"].to_numpy(), return_index=True)
-        families, parts = tile["family"].to_numpy()[where], tile["part"].to_numpy()[where]
+        families, side = tile["family"].to_numpy()[where], tile["part"].to_numpy()[where]
         sets = [np.frombuffer(tile["members"][int(i)].as_buffer(), np.uint64) for i in where]
         order = np.argsort(families, kind="stable")
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for family in np.split(order, np.flatnonzero(np.diff(families[order])) + 1):
-            left, right = family[parts[family] == first], family[parts[family] == second]
+            left, right = family[side[family] == first], family[side[family] == second]
             if not len(left) or not len(right):
                 continue
             overlap = _overlap([sets[i] for i in left], [sets[i] for i in right])

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.llm.text import Words, letters
+from shelfstats.llm.text import Words, letters, parts
 
 SLOTS = 2**16
 LONGEST = 4
@@ -69,7 +69,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in parts(batches):
             words = Words(batch["text"])
             langs = np.repeat(np.array(batch["lang"].to_pylist(), dtype=object), words.counts())
             vocabulary = _lowered(words)
@@ -154,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return loss.argmin(axis=1), odds.max(axis=1) / odds.sum(axis=1)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
             words = Words(batch["text"])
             if model.languages and len(words.index):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm.packing import packed, unpacked
 from shelfstats.llm.tables import stored
-from shelfstats.llm.text import Words, mixed, rolling
+from shelfstats.llm.text import Words, mixed, parts, rolling
 
 _PAIRS_PER_BLOCK = 4_000
 _AHEAD = 2
@@ -101,7 +101,7 @@ def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
     """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             texts = _shingles(batch["text"], kind.shingle)
             gap = np.zeros(1, np.uint64)
             row = np.concatenate([np.full(len(t) + 1, i) for i, t in enumerate(texts)])

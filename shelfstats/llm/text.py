@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +12,13 @@ import pyarrow.compute as pc
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def parts(batches: Iterator[pa.RecordBatch], texts: int = 2500) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, which bounds the memory that their words take."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, texts):
+            yield batch.slice(at, texts)
+
+
 class Words:
     """The words of a batch of texts: stretches without ASCII white space.
 
