@@ -145,7 +145,7 @@ def density(
     v = F.col(value)
     params = values.groupBy(*keys).agg(
         F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_min"), F.max(v).alias("_max")
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    ).where((F.col("_n") >= 2) & (F.col("_min") < F.col("_max")) & (F.col("_s") > 0))
     params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     params = params.withColumns(
         {
@@ -172,12 +172,22 @@ def density(
     )
 
 
+def _varies(value: F.Column, other: F.Column) -> F.Column:
+    """Whether ``value`` has two different values where ``other`` is non-null.
+
+    Merged partial sums of squares can leave a rounding residue on constant
+    data; extremes cannot.
+    """
+    paired = F.when(other.isNotNull(), value)
+    return F.min(paired) < F.max(paired)
+
+
 def _pearson(a: str, b: str) -> F.Column:
     """Pearson correlation over rows where both columns are non-null; null for
     fewer than two rows or a constant column (never an error)."""
     ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
     sxy, sxx, syy = F.regr_sxy(cb, ca), F.regr_sxx(cb, ca), F.regr_syy(cb, ca)
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when(_varies(ca, cb) & _varies(cb, ca) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -201,10 +211,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     long = df.select(F.explode(entries).alias("p")).select("p.*")
     agg = long.groupBy("a", "b").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy")
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        (_varies(F.col("x"), F.col("y")) & _varies(F.col("y"), F.col("x"))).alias("varies"),
     )
     r = F.when(
-        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))),
     )
     upper = agg.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), r.alias("correlation"))
