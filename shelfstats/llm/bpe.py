@@ -20,9 +20,9 @@ from shelfstats.llm.text import Words, parts
 
 LONG_WORD = 4096
 _PIECE = 1024
-_WORDS_AT_ONCE = 20_000
-_TEXTS_AT_ONCE = 500
-_TEXTS_PER_VOCABULARY = 5000
+_WORDS_AT_ONCE = 5_000
+_TEXTS_AT_ONCE = 200
+_TEXTS_PER_VOCABULARY = 2000
 
 Token = tuple[int, int, int]  # id, first character, character after the last
 

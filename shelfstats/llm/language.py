@@ -23,7 +23,7 @@ from shelfstats.llm.text import Words, letters, parts
 SLOTS = 2**16
 LONGEST = 4
 UNKNOWN = "und"
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 10_000
 _TEXTS_AT_ONCE = 500
 _EXHAUSTIVE = 5
 _CERTAINTY = 40.0

@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def parts(batches: Iterator[pa.RecordBatch], texts: int = 2500) -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterator[pa.RecordBatch], texts: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches in slices, which bounds the memory that their words take."""
     for batch in batches:
         for at in range(0, batch.num_rows, texts):
             yield batch.slice(at, texts)
+        pa.default_memory_pool().release_unused()
 
 
 class Words:
