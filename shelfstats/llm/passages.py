@@ -25,7 +25,7 @@ from shelfstats.llm.packing import packed, unpacked
 from shelfstats.llm.tables import stored
 from shelfstats.llm.text import Words, mixed, parts, rolling
 
-_PAIRS_PER_BLOCK = 4_000
+_PAIRS_PER_BLOCK = 1_000
 _AHEAD = 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id bigint, first_word int, end_word int, first_id bigint, similarity double"
