@@ -1,11 +1,13 @@
 """Run one job on a folder of raw tables from the command line.
 
     python -m shelfstats <job> <folder> [--out PATH] [--master URL] [--show N]
+                         [--state PATH] [--lateness-days N]
 
 <job> is the name of a job in ``shelfstats.plans`` (for example
 build_final_dataset or describe_prices_by_category); ``--list`` prints them.
 With ``--out`` the result is written as Parquet, otherwise ``--show`` rows
-are printed.
+are printed.  ``--state`` names the folder in which a job that continues from
+run to run keeps its tables and checkpoint.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--master")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--state")
+    parser.add_argument("--lateness-days", type=int)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -44,8 +48,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.folder:
         parser.error(f"unknown job or missing folder; jobs: {', '.join(sorted(available))}")
+    options = {k: v for k, v in (("state", args.state), ("lateness_days", args.lateness_days)) if v is not None}
+    unknown = set(options) - set(inspect.signature(available[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

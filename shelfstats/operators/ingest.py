@@ -14,7 +14,7 @@ from shelfstats.sources.responses import flatten_product_pages
 DEFAULT_CATEGORIES: tuple[str, ...] = ("Dairy", "Bakery")
 # ... and the lowercased description contains one of these.
 DEFAULT_KEYWORDS: tuple[str, ...] = ("egg", "bread")
-# ingest_seq = request_seq * 2^20 + position: unique and ordered by request,
+# ingest_seq grows by request_seq * 2^20 + position: unique and ordered by request,
 # then position, for pages of up to a million products.
 POSITION_BITS = 20
 PAGE_SIZE = 50
@@ -35,10 +35,11 @@ def filter_relevant(
     return df.where(in_category & described)
 
 
-def observation_rows(pages: DataFrame) -> DataFrame:
-    """Relevant observation-log rows from landed product pages."""
+def observation_rows(pages: DataFrame, after: int = 0) -> DataFrame:
+    """Relevant observation-log rows from landed product pages, numbered to
+    follow a log whose largest ingest_seq is ``after``."""
     products = filter_relevant(flatten_product_pages(pages))
-    seq = F.shiftleft(F.col("request_seq"), POSITION_BITS) + F.col("position")
+    seq = F.shiftleft(F.col("request_seq"), POSITION_BITS) + F.col("position") + F.lit(after + 1)
     return products.withColumn("ingest_seq", seq).select(*OBSERVATION_COLUMNS)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfstats.functions import is_decimal, pad_id, parse_ymd, strip_ws
 from shelfstats.operators.cleaning import DEDUP_KEYS, active_observations, standardize_observations
 from shelfstats.operators.stats import describe
+from shelfstats.session import output_path
+from shelfstats.sources.sinks import write_and_reload
 
 
 def _blank(c: F.Column) -> F.Column:
@@ -94,20 +96,16 @@ def late_observation_report(raw: DataFrame, lateness_days: int = 7, rows_per_buc
     """Rows loaded at least ``lateness_days`` after a later-dated row.
 
     prior_max_date is a running maximum over load order.  Instead of one
-    global ordered window, load order is cut into contiguous ingest_seq
-    buckets: a small table of per-bucket maxima gives each bucket the maximum
-    of all earlier buckets, and a window inside each bucket does the rest.
+    global ordered window, load order is cut into contiguous slices of about
+    ``rows_per_bucket`` rows, stored with their number: a small table of
+    per-slice maxima gives each slice the maximum of all earlier ones, and a
+    window inside each slice does the rest.  The slices follow sampled row
+    counts, so gaps in ingest_seq do not make some of them larger.
     """
     rows = raw.select("ingest_seq", pad_id("location_id").alias("location_id"), "date_retrieved")
-    # One scalar subquery gives the load-order range and row count.
-    bounds = rows.agg(
-        F.struct(
-            F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"), F.count(F.lit(1)).alias("n")
-        )
-    ).scalar()
-    n_buckets = F.greatest(F.ceil(bounds["n"] / F.lit(rows_per_bucket)), F.lit(1))
-    width = F.ceil((bounds["hi"] - bounds["lo"] + 1) / n_buckets)
-    bucketed = rows.withColumn("_b", F.floor((F.col("ingest_seq") - bounds["lo"]) / width))
+    slices = rows.repartitionByRange(1 + raw.count() // rows_per_bucket, "ingest_seq")
+    numbered = slices.withColumn("_b", F.spark_partition_id())
+    bucketed = write_and_reload(numbered, output_path(raw.sparkSession, "load_order"))
     bucket_max = bucketed.groupBy("_b").agg(F.max("date_retrieved").alias("_bmax"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = bucket_max.select("_b", F.max("_bmax").over(before).alias("_prefix"))

@@ -65,13 +65,12 @@ def iqr_filter(values: DataFrame, keys: Sequence[str], value: str = "value", k:
     """Keep values within the group's fences, bounds included; one pass.
 
     The fence table has one row per group and is joined back by key; with
-    no keys the fences are scalar subqueries over the whole input.
+    no keys the fences are one scalar subquery over the whole input.
     """
     if not keys:
         fences = iqr_fences(values.withColumn("_all", F.lit(1)), ["_all"], value, k)
-        lower = fences.select("lower_fence").scalar()
-        upper = fences.select("upper_fence").scalar()
-        return values.where(F.col(value).isNotNull() & F.col(value).between(lower, upper))
+        both = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
+        return values.where(F.col(value).isNotNull() & F.col(value).between(both["lower_fence"], both["upper_fence"]))
     fences = iqr_fences(values, keys, value, k)
     kept = values.where(F.col(value).isNotNull()).join(fences, list(keys)).where(
         F.col(value).between(F.col("lower_fence"), F.col("upper_fence"))

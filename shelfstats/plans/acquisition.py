@@ -16,10 +16,10 @@ from shelfstats.operators import ledger as ledger_ops
 from shelfstats.operators import search as search_ops
 from shelfstats.operators import stores as store_ops
 from shelfstats.operators.census import census_counts, census_rates
-from shelfstats.session import day_after_latest, latest_day, output_path, path_exists
+from shelfstats.session import day_after_latest, folder_names, latest_day, output_path, path_exists
 from shelfstats.sources import responses
 from shelfstats.sources.schemas import STORES
-from shelfstats.sources.sinks import append_new_stores, append_observations, write_and_reload, write_table
+from shelfstats.sources.sinks import append_new_stores, append_observations, last_ingest_seq, write_and_reload, write_table
 from shelfstats.sources.tables import read_table
 
 
@@ -79,14 +79,17 @@ def record_fetches(spark: SparkSession, folder: str, as_of: str | None = None) -
     return write_and_reload(updated, output_path(spark, "ledger"))
 
 
-def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Append egg and bread rows of landed pages to a new observation log and
-    return the appended rows."""
-    rows = ingest_ops.observation_rows(read_table(spark, folder, "product_pages"))
-    path = output_path(spark, "observations")
-    if not append_observations(rows, path):
-        return rows.limit(0)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def ingest_product_pages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Append egg and bread rows of landed pages to the observation log in
+    ``state`` (by default a new one) and return the appended rows.
+
+    Their ingest_seq continues that of the log.
+    """
+    path = f"{(state or output_path(spark, 'observations')).rstrip('/')}/observations"
+    after = last_ingest_seq(spark, path)
+    rows = ingest_ops.observation_rows(read_table(spark, folder, "product_pages"), after)
+    append_observations(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns).where(F.col("ingest_seq") > after)
 
 
 def run_refresh_cycle(
@@ -121,20 +124,41 @@ def run_refresh_cycle(
     batch_pages = day_pages.join(
         batch.withColumnRenamed("location_id", "_padded"), "_padded", "left_semi"
     ).drop("_padded")
-    append_observations(ingest_ops.observation_rows(batch_pages), observations_path, run_id=run_id)
-    after = ledger_ops.apply_cycle(seeded, batch, as_of)
-    write_table(after, snapshot)
+    after = last_ingest_seq(spark, observations_path, run_id)
+    append_observations(ingest_ops.observation_rows(batch_pages, after), observations_path, run_id=run_id)
+    write_table(ledger_ops.apply_cycle(seeded, batch, as_of), snapshot)
     return spark.read.parquet(snapshot).select(*schema_cols)
 
 
-def refresh_cycle(spark: SparkSession, folder: str, as_of: str | None = None, run_id: str | None = None, n: int = 10) -> DataFrame:
-    """One daily cycle on the latest landed day: ledger after the cycle."""
+def _ledger_before(spark: SparkSession, folder: str, snapshots: str, run_id: str) -> DataFrame:
+    """The ledger that the last completed run before ``run_id`` left."""
+    earlier = [n for n in folder_names(spark, snapshots) if n.startswith("run_id=") and n < f"run_id={run_id}"]
+    for name in sorted(earlier, reverse=True):
+        if path_exists(spark, f"{snapshots}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{snapshots}/{name}").select(*ledger_ops.LEDGER_COLUMNS)
+    return read_table(spark, folder, "fetch_ledger")
+
+
+def refresh_cycle(
+    spark: SparkSession,
+    folder: str,
+    as_of: str | None = None,
+    run_id: str | None = None,
+    n: int = 10,
+    state: str | None = None,
+) -> DataFrame:
+    """One daily cycle on the latest landed day: ledger after the cycle.
+
+    ``state`` keeps the observation log and the ledgers.  A later run on the
+    same folder continues from the ledger before it; run ids must sort in the
+    order of the runs, as the default ones do.
+    """
     pages = read_table(spark, folder, "product_pages")
     as_of = as_of or latest_day(pages)
     run_id = run_id or f"cycle-{as_of}"
-    base = output_path(spark, "refresh_cycle")
+    base = (state or output_path(spark, "refresh_cycle")).rstrip("/")
     return run_refresh_cycle(
-        read_table(spark, folder, "fetch_ledger"),
+        _ledger_before(spark, folder, f"{base}/ledger", run_id),
         read_table(spark, folder, "stores"),
         pages,
         as_of,
@@ -150,13 +174,16 @@ def stores_needing_geocodes(spark: SparkSession, folder: str) -> DataFrame:
     return store_ops.stores_needing_geocodes(read_table(spark, folder, "stores"), read_table(spark, folder, "geocodes"))
 
 
-def discover_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """New stores from landed store searches, appended to a copy of the store
-    list; returns the appended stores."""
-    stores = read_table(spark, folder, "stores")
+def discover_stores(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """New stores from landed store searches, appended to the store list in
+    ``state``; returns the appended stores.
+
+    The list starts as a copy of the folder's own.
+    """
     sightings = responses.flatten_location_pages(read_table(spark, folder, "location_pages"))
-    path = output_path(spark, "stores")
-    write_table(stores, path)
+    path = f"{(state or output_path(spark, 'stores')).rstrip('/')}/stores"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(read_table(spark, folder, "stores"), path, mode="append")
     new = store_ops.discover_stores(sightings, spark.read.schema(STORES).parquet(path))
     new_path = output_path(spark, "new_stores")
     write_table(new, new_path)

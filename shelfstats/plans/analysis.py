@@ -12,7 +12,7 @@ from shelfstats.operators import trends as trend_ops
 from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS
 from shelfstats.operators.rollups import attach_zip, product_stats
 from shelfstats.operators.stores import select_category
-from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset
+from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset, stored
 from shelfstats.session import day_after_latest, output_path
 from shelfstats.sources.tables import read_table
 from shelfstats.sources.export import export_csv, import_csv
@@ -27,7 +27,13 @@ def _price_values(dataset: DataFrame) -> DataFrame:
 
 
 def _filtered_prices(dataset: DataFrame) -> DataFrame:
-    return stats_ops.iqr_filter(_price_values(dataset), PRICE_KEYS)
+    """Price values within their fences; stored first, as both need them."""
+    return stats_ops.iqr_filter(stored(_price_values(dataset), "price_values"), PRICE_KEYS)
+
+
+def _keyword_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset without boundaries, stored for jobs that read it twice."""
+    return stored(final_dataset(spark, folder).drop("geometry"), "keyword_dataset")
 
 
 def category_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,7 @@ def price_density(spark: SparkSession, folder: str) -> DataFrame:
 def egg_price_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations of fenced egg prices with income and demographic rates."""
     eggs = final_dataset(spark, folder).where(F.lower(F.col("product_category")) == "egg")
-    kept = stats_ops.iqr_filter(eggs, [], "avg_price")
+    kept = stats_ops.iqr_filter(stored(eggs.select(*EGG_CORRELATION_COLUMNS), "egg_prices"), [], "avg_price")
     return stats_ops.correlation_matrix(kept, EGG_CORRELATION_COLUMNS)
 
 
@@ -81,14 +87,14 @@ def top_keywords(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def keyword_features(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Per egg or bread ZIP row, the count of each top keyword of its category."""
-    dataset = final_dataset(spark, folder)
+    dataset = _keyword_dataset(spark, folder)
     top = keyword_ops.top_keywords(keyword_ops.keyword_totals(dataset), n)
     return keyword_ops.keyword_features(dataset, top)
 
 
 def keyword_demographic_correlations(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Correlations of bread and egg top keyword counts with demographics."""
-    dataset = final_dataset(spark, folder)
+    dataset = _keyword_dataset(spark, folder)
     top = keyword_ops.top_keywords(keyword_ops.keyword_totals(dataset), n)
     rows = dataset.where(F.lower(F.col("product_category")).isin(*KEYWORD_CATEGORIES))
     features = rows.join(top.select("product_category", "keyword"), "product_category").withColumn(

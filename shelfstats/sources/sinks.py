@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstats.session import path_exists
+
 
 def write_table(
     df: DataFrame,
@@ -40,16 +42,15 @@ def append_observations(df: DataFrame, path: str, run_id: str | None = None) ->
 
     With ``run_id`` the rows go to that run's own partition, which a retry of
     the same run replaces instead of adding to, so a rerun changes nothing.
-    Empty input writes nothing.  Returns whether anything was written.
+    Empty input writes no rows and no data file.  Returns whether any row was
+    written.  The input is evaluated once: rows are counted as they pass.
     """
-    if df.isEmpty():
-        return False
-    # Range-partitioned on (day, product), each task writes a contiguous
-    # slice into few day folders instead of one file per task and day.
-    df = df.repartitionByRange("date_retrieved", "product_id")
+    seen = Observation()
+    # Rebalancing by day gives each day few files and splits a large day.
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance", F.col("date_retrieved"))
     if run_id is None:
         write_table(df, path, ["date_retrieved"], mode="append")
-        return True
+        return seen.get["rows"] > 0
     tagged = df.withColumn("run_id", F.lit(str(run_id)))
     (
         tagged.write.mode("overwrite")
@@ -57,7 +58,17 @@ def append_observations(df: DataFrame, path: str, run_id: str | None = None) ->
         .partitionBy("run_id", "date_retrieved")
         .parquet(path)
     )
-    return True
+    return seen.get["rows"] > 0
+
+
+def last_ingest_seq(spark: SparkSession, path: str, run_id: str | None = None) -> int:
+    """The largest ingest_seq of the log at ``path`` without that run's own
+    rows; 0 if there is none."""
+    if not path_exists(spark, path):
+        return 0
+    log = spark.read.schema("ingest_seq bigint, run_id string").parquet(path)
+    others = log.where(~F.col("run_id").eqNullSafe(F.lit(run_id))) if run_id is not None else log
+    return others.agg(F.max("ingest_seq")).first()[0] or 0
 
 
 def read_observations(spark: SparkSession, path: str, schema) -> DataFrame:
