@@ -136,16 +136,20 @@ def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
 
 
 def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int, int, float]]:
-    """Stretches of ``text`` that stand in ``other``: first word, end, similarity."""
+    """Longest stretches of ``text`` that stand in ``other``: first word, end, similarity.
+
+    A stretch reaches the share of standing shingles if these, counted up to its
+    end less the share of the positions there, are no fewer than at its start.
+    """
     standing = np.isin(text, other)
-    edges = np.flatnonzero(np.diff(standing, prepend=False, append=False)).reshape(-1, 2).tolist()
-    spans: list[list[int]] = []
-    for start, end in edges:
-        if spans and spans[-1][2] + end - start >= kind.standing * (end - spans[-1][0]):
-            spans[-1][1], spans[-1][2] = end, spans[-1][2] + end - start
-        else:
-            spans.append([start, end, end - start])
-    return [(a, b + kind.shingle - 1, n / (2 * (b - a) - n)) for a, b, n in spans if b - a >= kind.width]
+    starts, ends = np.flatnonzero(np.diff(standing, prepend=False, append=False)).reshape(-1, 2).T
+    count = np.concatenate(([0], np.cumsum(standing)))
+    excess = count - kind.standing * np.arange(len(count))
+    best_after = np.maximum.accumulate(excess[ends][::-1])
+    last = len(ends) - 1 - np.searchsorted(best_after, excess[starts] - 1e-9)
+    longest = last > np.concatenate(([-1], np.maximum.accumulate(last)))[:-1]
+    found = zip(starts[longest].tolist(), ends[last[longest]].tolist())
+    return [(a, b + kind.shingle - 1, float(n / (2 * (b - a) - n))) for a, b in found if b - a >= kind.width for n in [count[b] - count[a]]]
 
 
 def _blocks(pairs: DataFrame) -> DataFrame:

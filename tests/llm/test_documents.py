@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,6 +112,15 @@ def test_repeated_passages_are_cut_from_all_but_the_first(spark):
     assert all(kept[i] == texts[i] for i in (0, 2, 3, 4, 5))
 
 
+def test_passages_with_edits_close_together():
+    for runs, gaps in (((37, 2, 39), (5, 4)), ((38, 1, 50), (5, 5)), ((60,), ()), ((20, 20), (9,)), ((), ())):
+        standing = [x for n, gap in zip(runs, (*gaps, 0)) for x in [True] * n + [False] * gap]
+        text = np.arange(1, len(standing) + 1, dtype=np.uint64)
+        n, size = sum(runs), len(standing)
+        expected = [(0, size + 4, n / (2 * size - n))] if size >= 46 and n / (2 * size - n) >= 0.8 else []
+        assert passages._spans(text, text[np.array(standing, bool)], passages.Repeats()) == expected
+
+
 def test_tokens_equal_the_tokenizer(docs):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     texts = dict(enumerate(t or "" for t, _ in _texts()))
