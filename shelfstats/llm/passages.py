@@ -7,6 +7,11 @@ compact windows stand for every stretch of the text, yet there are only about
 two for each least length.  Near-equal passages fall into windows with the same
 minimum for most hash functions, which makes their documents candidates; the
 shared stretches are then found and verified shingle by shingle.
+
+A document is first compared with the first one that has the same window.  That
+one may have only a part of what later documents share, so windows outside the
+passages found are looked up again by longer runs of words, and compared with
+all earlier documents that have the run, in few rounds of growing reach.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.llm.packing import packed, unpacked
@@ -27,6 +32,7 @@ from shelfstats.llm.text import Words, mixed, parts, rolling
 
 _PAIRS_PER_BLOCK = 1_000
 _AHEAD = 2
+_REACH = 16  # each round compares with so many times more documents of a run
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id bigint, first_word int, end_word int, first_id bigint, similarity double"
 
@@ -49,6 +55,14 @@ class Repeats:
         """Share of shingles that two equally long passages must have in common."""
         return 2 * self.similarity / (1 + self.similarity)
 
+    @property
+    def run_blocks(self) -> int:
+        """Shingles side by side that fit into half of the shortest passage.
+
+        An edit in its middle leaves runs of that length.
+        """
+        return max(1, int(self.standing * self.width / 2) // self.shingle)
+
 
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` neighbours."""
@@ -94,7 +108,7 @@ def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
-    """``key``, ``doc_id`` of windows whose minimum is also another document's.
+    """``key``, ``doc_id``, ``place`` of windows whose minimum is also another document's.
 
     The key covers _AHEAD more words than the shingle, as short phrases recur in
     unrelated texts.
@@ -106,33 +120,66 @@ def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
             gap = np.zeros(1, np.uint64)
             row = np.concatenate([np.full(len(t) + 1, i) for i, t in enumerate(texts)])
             flat = np.concatenate([x for t in texts for x in (t, gap)])
-            ids, keys, owners = batch["doc_id"].to_numpy(), [], []
+            ids, keys, owners, places = batch["doc_id"].to_numpy(), [], [], []
+            begin = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
             for salt in range(kind.hashes):
                 values = np.where(flat > 0, mixed(flat, salt + 3) | np.uint64(1), np.uint64(0))
                 at, _, _ = compact_windows(values, kind.width)
                 ahead = flat[np.minimum(at + _AHEAD, len(flat) - 1)]
-                keys.append(mixed(values[at] * np.uint64(3) + ahead, salt))
+                key = mixed(values[at] * np.uint64(3) + ahead, salt)
+                # Of one phrase over and over, the first and last windows tell all that lies around.
+                again = (key[1:] == key[:-1]) & (row[at[1:]] == row[at[:-1]])
+                edge = ~(np.append(again, False) & np.insert(again, 0, False)) if len(at) else np.zeros(0, bool)
+                at, key = at[edge], key[edge]
+                keys.append(key)
                 owners.append(ids[row[at]])
+                places.append((at - begin[row[at]]).astype(np.int32))
             key = np.concatenate(keys)
             short = (key >> np.uint64(32)).astype(np.uint32)
-            yield packed(key % np.uint64(buckets), {"keys": short, "docs": np.concatenate(owners)})
+            yield packed(key % np.uint64(buckets), {"keys": short, "docs": np.concatenate(owners), "places": np.concatenate(places)})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, holder = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        known, holder, held_at = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         for batch in batches:
-            bucket, columns = unpacked(batch, {"keys": np.uint32, "docs": np.int64})
-            keys, docs_ = (bucket << 32) + columns["keys"], columns["docs"]
+            bucket, columns = unpacked(batch, {"keys": np.uint32, "docs": np.int64, "places": np.int32})
+            keys, docs_, places = (bucket << 32) + columns["keys"], columns["docs"], columns["places"]
             known, where = np.unique(np.concatenate((known, keys)), return_index=True)
-            holder = np.concatenate((holder, docs_))[where]
+            holder, held_at = np.concatenate((holder, docs_))[where], np.concatenate((held_at, places))[where]
             at = np.searchsorted(known, keys)
             other = holder[at] != docs_
             held = np.unique(at[other])
-            yield pa.record_batch(
-                [pa.array(np.concatenate((keys[other], known[held]))), pa.array(np.concatenate((docs_[other], holder[held])))], ["key", "doc_id"]
-            )
+            rows = ((keys[other], known[held]), (docs_[other], holder[held]), (places[other], held_at[held]))
+            yield pa.record_batch([pa.array(np.concatenate(r)) for r in rows], ["key", "doc_id", "place"])
+
+    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary, places binary")
+    return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, doc_id bigint, place int")
 
-    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary")
-    return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, doc_id bigint")
+
+def _runs(docs: DataFrame, windows: DataFrame, kind: Repeats) -> DataFrame:
+    """``key``, ``doc_id``, ``first_word`` of runs of words around the windows' minima.
+
+    Their starts are a shingle apart, so that any stretch around the minimum
+    that is a shingle longer than a run has one.
+    """
+    steps = np.arange(kind.run_blocks) * kind.shingle
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            ids, keys, owners, firsts = batch["doc_id"].to_numpy(), [], [], []
+            for doc, text, places in zip(ids, _shingles(batch["text"], kind.shingle), batch["places"]):
+                first = np.unique(np.subtract.outer(places.values.to_numpy(), steps))
+                first = first[(first >= 0) & (first + steps[-1] < len(text))]
+                key = np.zeros(len(first), np.uint64)
+                for step in steps:
+                    key = mixed(key * np.uint64(3) + text[first + step])
+                keys.append(key.view(np.int64))
+                firsts.append(first.astype(np.int32))
+                owners.append(np.full(len(first), doc))
+            if keys:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (keys, owners, firsts)], ["key", "doc_id", "first_word"])
+
+    places = windows.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "key bigint, doc_id bigint, first_word int")
 
 
 def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int, int, float]]:
@@ -166,19 +213,8 @@ def _blocks(pairs: DataFrame) -> DataFrame:
     return pairs.join(homes.join(sizes, "home").select("doc_id", block), "doc_id")
 
 
-def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
-    """The passages of each document that a document of smaller ``doc_id`` has too.
-
-    Words are counted from 0 and ``end_word`` is the one after the passage;
-    ``first_id`` names the document that keeps it.  Passages of one document
-    may overlap.  Documents without repeats have no row, nor have null texts and
-    rows without ``doc_id``.  Repeated rows count once; other columns are ignored.
-    """
-    known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    buckets = 16 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 20_000_000
-    windows = stored(_shared_windows(known, kind, buckets), "shared-windows")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    pairs = stored(windows.join(first, "key").where("doc_id <> first_id").select("doc_id", "first_id").distinct(), "passage-pairs")
+def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
+    """The passages of each pair's ``doc_id`` that its ``first_id`` has too."""
     placed = stored(_blocks(pairs), "passage-blocks")
     needed = placed.select(F.col("block").alias("side"), F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
 
@@ -192,10 +228,61 @@ def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
         names, types = ["doc_id", "first_word", "end_word", "first_id", "similarity"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names)
 
-    texts = known.join(needed, "doc_id").select("side", "doc_id", "text")
+    texts = docs.join(needed, "doc_id").select("side", "doc_id", "text")
     return texts.groupBy("side").cogroup(placed.groupBy("block")).applyInArrow(verified, _SPANS)
 
 
+def _outside(places: DataFrame, spans: DataFrame, first: str, end: str) -> DataFrame:
+    """The places whose words from ``first`` to ``end`` are in no single span of their document."""
+    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("first_word").alias("_from"), F.col("end_word").alias("_to")).distinct()
+    return places.join(spans, F.expr(f"doc_id = _doc and _from <= {first} and _to >= {end}"), "left_anti")
+
+
+def _added(new: DataFrame, spans: DataFrame) -> DataFrame:
+    """New spans that are in no known one, nor in a longer or earlier document's new one."""
+    new = _outside(new, spans, "first_word", "end_word")
+    wider = new.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "first_word", "end_word", "first_id")))
+    inside = "doc_id = _doc_id and _first_word <= first_word and _end_word >= end_word"
+    less = "(_end_word - _first_word > end_word - first_word or _first_id < first_id)"
+    return new.join(wider, F.expr(f"{inside} and {less}"), "left_anti")
+
+
+def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
+    """The passages of each document that a document of smaller ``doc_id`` has too.
+
+    Words are counted from 0 and ``end_word`` is the one after the passage;
+    ``first_id`` names a document that has it before.  Passages of one document
+    may overlap.  Documents without repeats have no row, nor have null texts and
+    rows without ``doc_id``.  Repeated rows count once; other columns are ignored.
+    """
+    known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    buckets = 16 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 20_000_000
+    windows = stored(_shared_windows(known, kind, buckets), "shared-windows")
+    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    later = windows.join(first, "key").where("doc_id <> first_id")
+    compared = stored(later.select("doc_id", "first_id").distinct(), "passage-pairs")
+    spans = stored(_verified(known, compared, kind), "passages")
+
+    # Windows whose first document does not have all that is around them, and the others of the same key.
+    run = kind.run_blocks * kind.shingle
+    loose = _outside(later, spans, f"greatest(0, place - {run - kind.shingle})", f"place + {run}")
+    keys = loose.groupBy("key").agg(F.max("doc_id").alias("last")).join(later.groupBy("key").agg(F.min("doc_id").alias("least")), "key")
+    again = later.join(keys.where("least < last"), "key").where("doc_id <= last")
+    runs = stored(_runs(known, again, kind), "passage-runs")
+    order = Window.partitionBy("key").orderBy("doc_id")
+    holders = stored(runs.select("key", "doc_id").distinct().withColumn("rank", F.row_number().over(order)), "run-holders")
+    most, low = holders.agg(F.max("rank")).first()[0] or 0, 1
+    while low < most:
+        earlier = holders.where((F.col("rank") >= low) & (F.col("rank") < low * _REACH)).select("key", F.col("doc_id").alias("first_id"))
+        open_runs = _outside(runs, spans, "first_word", f"first_word + {run}").select("key", "doc_id").distinct()
+        pairs = open_runs.join(earlier, "key").where("first_id < doc_id").select("doc_id", "first_id").distinct()
+        pairs = stored(pairs.join(compared, ["doc_id", "first_id"], "left_anti"), "passage-pairs")
+        new = stored(_verified(known, pairs, kind), "passages")
+        spans, compared = spans.unionByName(stored(_added(new, spans), "passages")), compared.unionByName(pairs)
+        low *= _REACH
+    return spans
+
+
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the words of the spans and the white space after them."""
     words = [m.start() for m in _WORD.finditer(text)] + [len(text)]

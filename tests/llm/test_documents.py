@@ -112,6 +112,15 @@ def test_repeated_passages_are_cut_from_all_but_the_first(spark):
     assert all(kept[i] == texts[i] for i in (0, 2, 3, 4, 5))
 
 
+def test_passages_that_the_first_holder_of_their_words_lacks(spark):
+    pick = random.Random(90)
+    prose = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+    shared = prose(55)
+    texts = [prose(9) + shared[:18] + prose(30) + shared[18:36] + prose(30) + shared[36:], prose(20) + shared + prose(10), prose(40) + shared]
+    table = spark.createDataFrame([(i, " ".join(t), "en", "s", 0, 0, "") for i, t in enumerate(texts)], COLUMNS)
+    assert {tuple(r)[:4] for r in passages.repeated_passages(table).collect()} == {(2, 40, 95, 1)}
+
+
 def test_passages_with_edits_close_together():
     for runs, gaps in (((37, 2, 39), (5, 4)), ((38, 1, 50), (5, 5)), ((60,), ()), ((20, 20), (9,)), ((), ())):
         standing = [x for n, gap in zip(runs, (*gaps, 0)) for x in [True] * n + [False] * gap]
