@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.llm import bpe, hidden_markov, jaccard_join, language, licenses, mixing, passages, sharding, top_scores, vector_graph
+from shelfstats.llm import (
+    bpe, divergence, hidden_markov, jaccard_join, language, licenses, mixing, passages, sharding, top_scores, vector_codes, vector_graph, warc,
+)
+from shelfstats.llm.tables import stored
+from shelfstats.session import output_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +88,27 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest-scoring embeddings for every hundredth one."""
     vectors = _embeddings(spark, folder)
     return top_scores.top_scores(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, their errors, and the errors of equal labels together."""
+    vectors = _embeddings(spark, folder)
+    codebooks = vector_codes.fit_codebooks(vectors)
+    codes = stored(vector_codes.encode_vectors(vectors, codebooks, keep=("vec_id", "label")), "embedding-codes")
+    labels = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from other sources and from its language."""
+    return divergence.source_divergence(_documents(spark, folder))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers of all pages as read back from archives that hold each payload once."""
+    path = output_path(spark, "page-archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return warc.payload_headers(warc.read_archives(spark, path))
