@@ -15,11 +15,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shelfstats.plans import acquisition, analysis, pipeline, quality, streams
+from shelfstats.plans import acquisition, analysis, pipeline, quality, refresh, streams
 from shelfstats.session import build_session
 
-_MODULES = (pipeline, analysis, acquisition, quality, streams)
-_HELPERS = {"dataset_stages", "clean_table", "stored", "refreshed_ledger", "seeded_ledger", "run_refresh_cycle"}
+_MODULES = (pipeline, analysis, acquisition, quality, refresh, streams)
+_HELPERS = {
+    "dataset_stages", "clean_table", "stored", "refreshed_ledger", "seeded_ledger", "run_refresh_cycle",
+    "landed_rows", "ingest_new_pages", "merge_new_observations", "extend_directory", "searched_lines",
+}
 
 
 def jobs() -> dict:

@@ -54,6 +54,14 @@ def ledger_order() -> list[F.Column]:
     return [F.col("ingest_seq").asc_nulls_last(), F.col("location_id").asc()]
 
 
+def ranked_batch(stale: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows in ledger order and their rank from 1."""
+    first = stale.orderBy(*ledger_order()).limit(n)
+    # The window ranks at most n rows.
+    rank = F.row_number().over(Window.orderBy(*ledger_order())).cast("int")
+    return first.select("location_id", rank.alias("batch_rank"))
+
+
 def refresh_batch(seeded: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` stale stores in ledger order, and the stale backlog.
 
@@ -61,11 +69,8 @@ def refresh_batch(seeded: DataFrame, n: int = 10) -> DataFrame:
     subquery over all stale rows, so no single task sees the whole ledger.
     """
     stale = seeded.where(F.col("needs_data"))
-    first = stale.orderBy(*ledger_order()).limit(n)
     backlog = stale.agg(F.count(F.lit(1))).scalar()
-    # The window below ranks at most n rows.
-    rank = F.row_number().over(Window.orderBy(*ledger_order())).cast("int")
-    return first.select("location_id", rank.alias("batch_rank"), backlog.alias("backlog"))
+    return ranked_batch(stale, n).withColumn("backlog", backlog)
 
 
 def successful_fetches(pages: DataFrame) -> DataFrame:

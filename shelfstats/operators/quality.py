@@ -130,7 +130,7 @@ def ledger_anomalies(ledger: DataFrame, stores: DataFrame) -> DataFrame:
     latest = rows.groupBy("location_id").agg(F.max("ingest_seq").alias("_latest"))
     known = stores.select(pad_id("location_id").alias("location_id")).distinct().withColumn("_known", F.lit(True))
     d = F.col("last_retrieved_date")
-    missing = d.isNull() | (F.trim(d) == "") | (d == "nan")
+    missing = d.isNull() | (strip_ws(d) == "") | (d == "nan")
     issues = F.array(
         F.when(missing, F.lit("missing_date")),
         F.when(~missing & parse_ymd(d).isNull(), F.lit("bad_date")),

@@ -41,21 +41,18 @@ def stores_needing_geocodes(stores: DataFrame, geocodes: DataFrame) -> DataFrame
     )
 
 
+def _located(stores: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Stores, one row each, with coordinates and the geocoder's ZIP."""
+    located = flatten_geocodes(geocodes).withColumnRenamed("zip_code", "_geo_zip")
+    joined = with_full_address(stores).drop("zip_code").join(located, "full_address", "left")
+    return joined.withColumnRenamed("_geo_zip", "zip_code").select(*GEOCODED_COLUMNS)
+
+
 def geocode_stores(stores: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Distinct stores with coordinates and the geocoder's ZIP, matched on the
     full address.  The searched ZIP of the store list is replaced, by null
     when there is no answer or no postal code."""
-    located = flatten_geocodes(geocodes).withColumnRenamed("zip_code", "_geo_zip")
-    joined = with_full_address(distinct_stores(stores)).drop("zip_code").join(
-        located, "full_address", "left"
-    )
-    return joined.select(
-        *[c for c in STORE_COLUMNS if c != "zip_code"],
-        F.col("_geo_zip").alias("zip_code"),
-        "full_address",
-        "latitude",
-        "longitude",
-    )
+    return _located(distinct_stores(stores), geocodes)
 
 
 def first_sightings(sightings: DataFrame, key: F.Column) -> DataFrame:
@@ -80,13 +77,14 @@ def first_sightings(sightings: DataFrame, key: F.Column) -> DataFrame:
     )
 
 
-def discover_stores(sightings: DataFrame, stores: DataFrame) -> DataFrame:
+def discover_stores(sightings: DataFrame, stores: DataFrame, padded: bool = False) -> DataFrame:
     """Stores found in search responses that the store list lacks.
 
-    One candidate per raw store id, first sighting winning; ids compare
-    zero-padded, and the new store keeps the id as found.
+    One candidate per raw store id, or with ``padded`` per zero-padded one, first
+    sighting winning; ids compare zero-padded, and the new store keeps the id as
+    found.
     """
-    candidates = first_sightings(sightings, F.col("location_id"))
+    candidates = first_sightings(sightings, pad_id("location_id") if padded else F.col("location_id"))
     known = stores.select(pad_id("location_id").alias("_padded")).distinct()
     return (
         candidates.withColumn("_padded", pad_id("location_id"))
@@ -95,14 +93,22 @@ def discover_stores(sightings: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def zip_profile(zip_store_summary: DataFrame, rates: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """ZIP store summary with census rates and boundary polygon (left joins)."""
+def zip_profile(zip_store_summary: DataFrame, rates: DataFrame, boundaries: DataFrame | None) -> DataFrame:
+    """ZIP store summary with census rates and, if there are any, boundary polygons (left joins)."""
+    if boundaries is None:
+        return zip_store_summary.join(rates, "zip_code", "left")
     bounds = boundaries.select(
         F.col("zcta5ce20").alias("zip_code"), "geoid20", "geometry", "srid", "aland20", "awater20"
     )
     return zip_store_summary.join(rates, "zip_code", "left").join(bounds, "zip_code", "left")
 
 
+def pending_geocodes(stores: DataFrame, geocoded: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """The stores that the geocoded table lacks, with their coordinates and ZIP."""
+    pending = distinct_stores(stores).join(geocoded.select("location_id"), "location_id", "left_anti")
+    return _located(pending, geocodes)
+
+
 def update_geocoded_stores(
     stores: DataFrame, geocoded: DataFrame | None, geocodes: DataFrame
 ) -> DataFrame:
@@ -114,17 +120,7 @@ def update_geocoded_stores(
     """
     if geocoded is None:
         return geocode_stores(stores, geocodes)
-    listed = distinct_stores(stores)
-    pending = listed.join(geocoded.select("location_id"), "location_id", "left_anti")
-    located = flatten_geocodes(geocodes).withColumnRenamed("zip_code", "_geo_zip")
-    fresh = with_full_address(pending).drop("zip_code").join(located, "full_address", "left").select(
-        *[c for c in STORE_COLUMNS if c != "zip_code"],
-        F.col("_geo_zip").alias("zip_code"),
-        "full_address",
-        "latitude",
-        "longitude",
-    )
-    return geocoded.select(*GEOCODED_COLUMNS).unionByName(fresh)
+    return geocoded.select(*GEOCODED_COLUMNS).unionByName(pending_geocodes(stores, geocoded, geocodes))
 
 
 def select_category(df: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from shelfstats.session import day_after_latest, folder_names, latest_day, outpu
 from shelfstats.sources import responses
 from shelfstats.sources.schemas import STORES
 from shelfstats.sources.sinks import append_new_stores, append_observations, last_ingest_seq, write_and_reload, write_table
-from shelfstats.sources.tables import read_table
+from shelfstats.sources.tables import read_keys, read_table
 
 
 def _as_of(spark: SparkSession, folder: str, as_of: str | None) -> str:
@@ -197,10 +197,19 @@ def searched_zip_set(spark: SparkSession, folder: str) -> DataFrame:
     return search_ops.searched_zip_set(read_table(spark, folder, "searched_zips"))
 
 
-def plan_store_search(spark: SparkSession, folder: str, n: int = 2000) -> DataFrame:
-    """The next batch of ZIPs to search for stores, with radii."""
+def searched_lines(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The folder's log of searched ZIPs and what runs that keep ``state`` added."""
+    lines = read_table(spark, folder, "searched_zips")
+    return lines.unionAll(read_keys(spark, f"{state.rstrip('/')}/searched_zips")) if state else lines
+
+
+def plan_store_search(spark: SparkSession, folder: str, n: int = 2000, state: str | None = None) -> DataFrame:
+    """The next batch of ZIPs to search for stores, with radii.
+
+    ZIPs that ``refresh.record_store_searches`` marked in ``state`` are skipped too.
+    """
     return search_ops.plan_store_search(
-        read_table(spark, folder, "census_estimates"), read_table(spark, folder, "searched_zips"), n=n
+        read_table(spark, folder, "census_estimates"), searched_lines(spark, folder, state), n=n
     )
 
 

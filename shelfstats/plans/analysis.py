@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions import keyword_count
 from shelfstats.operators import keywords as keyword_ops
+from shelfstats.operators import states as state_ops
 from shelfstats.operators import stats as stats_ops
 from shelfstats.operators import trends as trend_ops
-from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS
+from shelfstats.operators.access import store_access
+from shelfstats.operators.census import DEMOGRAPHIC_COLUMNS, RATE_COLUMNS, census_counts, census_rates
+from shelfstats.operators.history import product_history as history_periods
+from shelfstats.operators.regression import least_squares
 from shelfstats.operators.rollups import attach_zip, product_stats
-from shelfstats.operators.stores import select_category
+from shelfstats.operators.stores import geocode_stores, select_category
 from shelfstats.plans.pipeline import clean_table, dataset_stages, final_dataset, stored
 from shelfstats.session import day_after_latest, output_path
-from shelfstats.sources.tables import read_table
 from shelfstats.sources.export import export_csv, import_csv
+from shelfstats.sources.sinks import write_and_reload
+from shelfstats.sources.tables import read_table
 
 PRICE_KEYS = ["product_category", "field"]
 EGG_CORRELATION_COLUMNS = ["avg_price", "median_household_income", *RATE_COLUMNS]
 KEYWORD_CATEGORIES = ("bread", "egg")
+# The shares of the races sum to about 1, so one of them is left out.
+REGRESSION_COLUMNS = ["median_household_income", *(c for c in RATE_COLUMNS if c != "white_rate")]
 
 
 def _price_values(dataset: DataFrame) -> DataFrame:
@@ -211,3 +218,38 @@ def price_index_by_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly chained unit-price index per ZIP and category."""
     stages = dataset_stages(spark, folder, lazy=True)
     return trend_ops.price_index_by_zip(stages.clean, stages.geocoded_stores)
+
+
+def _census(spark: SparkSession, folder: str) -> DataFrame:
+    return census_rates(census_counts(read_table(spark, folder, "census_estimates")))
+
+
+def _geocoded(spark: SparkSession, folder: str) -> DataFrame:
+    return geocode_stores(read_table(spark, folder, "stores"), read_table(spark, folder, "geocodes"))
+
+
+def store_access_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores within each populated ZIP's search radius, and the nearest one."""
+    return store_access(_census(spark, folder), read_table(spark, folder, "zip_boundaries"), _geocoded(spark, folder))
+
+
+def search_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each state's populated ZIPs that have a known store."""
+    return state_ops.search_coverage(_census(spark, folder), _geocoded(spark, folder), read_table(spark, folder, "zip_states"))
+
+
+def state_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Egg and bread prices of each state."""
+    return state_ops.state_prices(dataset_stages(spark, folder, lazy=True).zip_prices, read_table(spark, folder, "zip_states"))
+
+
+def price_demographics_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """How ZIP prices vary with income, poverty, race and education together."""
+    columns = ["product_category", "avg_price", *REGRESSION_COLUMNS]
+    dataset = stored(final_dataset(spark, folder).select(*columns), "regression_dataset")
+    return least_squares(dataset, "product_category", "avg_price", REGRESSION_COLUMNS).withColumnRenamed("rows", "zips")
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's periods of unchanged price and stock at a store, as a table."""
+    return write_and_reload(history_periods(clean_table(spark, folder)), output_path(spark, "product_history"))

@@ -36,6 +36,9 @@ FINAL_COLUMNS = [
 ]
 
 
+BOUNDARY_COLUMNS = ["geoid20", "geometry", "srid", "aland20", "awater20"]
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows with a null in any column.
 
@@ -70,11 +73,28 @@ def build_stages(
     stores: DataFrame,
     geocodes: DataFrame,
     census_estimates: DataFrame,
-    boundaries: DataFrame,
+    boundaries: DataFrame | None,
+    weight_by_uom: bool = True,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DatasetStages:
+    """Every stage of the dataset over the raw inputs."""
+    return stages_from_clean(
+        clean_observations(observations), geocode_stores(stores, geocodes), census_estimates, boundaries, weight_by_uom, materialize
+    )
+
+
+def stages_from_clean(
+    clean: DataFrame,
+    geocoded: DataFrame,
+    census_estimates: DataFrame,
+    boundaries: DataFrame | None,
     weight_by_uom: bool = True,
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DatasetStages:
-    """Every stage of the dataset over the raw inputs.
+    """The stages after the cleaned log and the geocoded stores.
+
+    Without ``boundaries`` the dataset has no boundary columns, and ZIPs that
+    lack a polygon stay.
 
     Product statistics feed three branches (store summary, unit weights and
     keywords) that need different columns, so a lazy plan would scan and
@@ -83,9 +103,7 @@ def build_stages(
     instance as tables in the shared folder) and returns the stored tables;
     without it every stage stays lazy.
     """
-    clean = clean_observations(observations)
     stats = product_stats(clean)
-    geocoded = geocode_stores(stores, geocodes)
     if materialize is not None:
         stats = materialize(stats, "product_stats")
         geocoded = materialize(geocoded, "geocoded_stores")
@@ -116,4 +134,4 @@ def final_dataset(profile: DataFrame, prices: DataFrame, maps: DataFrame) -> Dat
             F.coalesce(F.col("zip_keyword_frequency"), empty_keyword_map()),
         ),
     )
-    return drop_incomplete(filled.select(*FINAL_COLUMNS))
+    return drop_incomplete(filled.select(*(c for c in FINAL_COLUMNS if c in filled.columns)))

@@ -183,6 +183,8 @@ ZIP_BOUNDARIES = StructType(
 
 SEARCHED_ZIPS = StructType(_strings("line"))
 
+ZIP_STATES = StructType(_strings("zip_code", "state"))
+
 TABLE_SCHEMAS = {
     "price_observations": PRICE_OBSERVATIONS,
     "product_pages": PRODUCT_PAGES,
@@ -193,4 +195,5 @@ TABLE_SCHEMAS = {
     "census_estimates": CENSUS_ESTIMATES,
     "zip_boundaries": ZIP_BOUNDARIES,
     "searched_zips": SEARCHED_ZIPS,
+    "zip_states": ZIP_STATES,
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.session import path_exists
@@ -37,28 +37,25 @@ def write_and_reload(
     return reloaded.select(*df.columns)
 
 
-def append_observations(df: DataFrame, path: str, run_id: str | None = None) -> bool:
+def append_observations(df: DataFrame, path: str, run_id: str | Column | None = None) -> None:
     """Append observation rows to the log at ``path``, partitioned by day.
 
     With ``run_id`` the rows go to that run's own partition, which a retry of
-    the same run replaces instead of adding to, so a rerun changes nothing.
-    Empty input writes no rows and no data file.  Returns whether any row was
-    written.  The input is evaluated once: rows are counted as they pass.
+    the same run replaces instead of adding to, so a rerun changes nothing; a
+    column gives each row its run.  Empty input writes no rows and no data file.
     """
-    seen = Observation()
     # Rebalancing by day gives each day few files and splits a large day.
-    df = df.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance", F.col("date_retrieved"))
+    df = df.hint("rebalance", F.col("date_retrieved"))
     if run_id is None:
         write_table(df, path, ["date_retrieved"], mode="append")
-        return seen.get["rows"] > 0
-    tagged = df.withColumn("run_id", F.lit(str(run_id)))
+        return
+    tagged = df.withColumn("run_id", F.lit(run_id))
     (
         tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "date_retrieved")
         .parquet(path)
     )
-    return seen.get["rows"] > 0
 
 
 def last_ingest_seq(spark: SparkSession, path: str, run_id: str | None = None) -> int:

@@ -43,7 +43,7 @@ def read_landing(spark: SparkSession, path: str, name: str, max_files: int | Non
 
 
 # Text that CSV exports use for a missing value.
-DEFAULT_NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>")
+DEFAULT_NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 
 def read_csv_table(
@@ -53,9 +53,10 @@ def read_csv_table(
     na_tokens=DEFAULT_NA_TOKENS,
     header_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read a header CSV into ``schema``, binding columns by name.
+    """Read a header CSV into ``schema``, binding columns by name in any case.
 
-    Every column is read as text (ids keep their leading zeros), missing-value
+    Quoted fields may hold commas, quotes and line breaks, so each file is read by
+    one task; large tables should come as a folder of files.  Every column is read as text (ids keep their leading zeros), missing-value
     tokens become null and the rest is cast with ``try_cast``, so a bad value
     becomes null instead of failing the job.  ``header_names`` maps schema
     names to differently spelled headers (``{"product_id": "Product ID"}``).
@@ -68,12 +69,12 @@ def read_csv_table(
 
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="false").csv(path)
-    header_names = header_names or {}
+    raw = spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    header_names, headers = header_names or {}, {c.lower(): c for c in raw.columns}
     cols = []
     for field in schema.fields:
-        source = header_names.get(field.name, field.name)
-        if source not in raw.columns:
+        source = headers.get(header_names.get(field.name, field.name).lower())
+        if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.when(~F.col(f"`{source}`").isin(*na_tokens), F.col(f"`{source}`"))

@@ -24,11 +24,14 @@ def land(spark, rows, folder):
 def test_stream_jobs_continue_and_keep_a_log_of_two_years(spark, tmp_path):
     folder, state = str(tmp_path / "raw"), str(tmp_path / "state")
     land(spark, [observation(dt.date(2025, 3, 1), 1)], folder)
-    assert streams.stream_dedup_observations(spark, folder, state=state + "/dedup").count() == 1
+    dedup = lambda: streams.stream_dedup_observations(spark, folder, lateness_days=1000, state=state + "/dedup")
+    assert dedup().count() == 1
+    assert streams.stream_dedup_observations(spark, folder, state=state + "/bounded").count() == 1
     assert streams.stream_product_stats(spark, folder, state=state + "/stats").first()["total_observations"] == 1
     land(spark, [observation(dt.date(2023, 3, 1), 2), observation(dt.date(2025, 3, 1), 3)], folder)
-    days = [r["date_retrieved"] for r in streams.stream_dedup_observations(spark, folder, state=state + "/dedup").collect()]
+    days = [r["date_retrieved"] for r in dedup().collect()]
     assert sorted(days) == [dt.date(2023, 3, 1), dt.date(2025, 3, 1)]
+    assert streams.stream_dedup_observations(spark, folder, state=state + "/bounded").count() == 1
     assert streams.stream_product_stats(spark, folder, state=state + "/stats").first()["total_observations"] == 2
 
 
