@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +27,7 @@ from shelfstats.llm.tables import stored
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")  # ASCII letters and all characters beyond ASCII
 UNIT = 1_000_000_000
-_HELD = 200_000  # sums of terms that a task holds before it passes them on
+_HELD = 400_000  # sums of terms that a task holds before it passes them on
 
 
 def _div(number: Column, by: Column) -> Column:
@@ -34,9 +35,10 @@ def _div(number: Column, by: Column) -> Column:
 
 
 def _rate(count: Column, total: Column, terms: Column) -> Column:
-    """A term's rate; decimals keep the product exact whatever the count."""
-    scaled = (count + 1).cast("decimal(20,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    return _div(scaled, F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)")) + 1
+    """A term's rate; products that a long cannot hold are taken as decimals."""
+    by = F.greatest(total + terms, F.lit(1).cast("long"))
+    large = _div((count + 1).cast("decimal(20,0)") * F.lit(UNIT).cast("decimal(10,0)"), by.cast("decimal(20,0)"))
+    return F.when(count < UNIT, _div((count + 1) * UNIT, by)).otherwise(large) + 1
 
 
 def _added(p: Column, q: Column) -> Column:
@@ -126,39 +128,38 @@ def _over_used(terms: DataFrame, groups: DataFrame) -> DataFrame:
     return rates.where("p > q").select("lang", "source", "item", _added(F.col("p"), F.col("q")).alias("value"))
 
 
-def _cells(rows: DataFrame, *cells: tuple[Column, Column, Column]) -> DataFrame:
-    """For each row, how many terms (n) a source has c times and the other d times."""
-    listed = F.array(*(F.struct(c.alias("c"), d.alias("d"), n.alias("n")) for c, d, n in cells))
-    return rows.select("lang", "source", "item", F.inline(listed))
-
-
 def _apart(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """``value`` of each source against every other one (``item``) of its language.
 
-    Only counts matter, so terms are first reduced to how many have which counts
-    in two sources.  Terms that one or both lack are not listed: their number is
-    what remains of the source's own terms, or of the language's.
+    Only counts matter, so terms are first reduced to how many have which counts.
+    A pair starts as if both sources lacked every term.  Each source's own terms
+    then replace their share of that, and terms that both have replace what their
+    two sources added for them.
     """
-    other = groups.select("lang", F.col("source").alias("item"), F.col("size").alias("item_size"))
-    pairs = groups.join(other, "lang").where("source <> item").select("lang", "source", "item", "terms", "size", "item_size")
-
-    alike = terms.groupBy("lang", "counts").agg(F.count("*").alias("n"))
-    one = alike.select("lang", "counts", "n", F.inline("counts").alias("source", "c"))
-    two = one.select("lang", "source", "c", "n", F.inline("counts").alias("item", "d")).where("source <> item")
-    both = two.groupBy("lang", "source", "item", "c", "d").agg(F.sum("n").alias("n"))
-    own = one.groupBy("lang", "source", "c").agg(F.sum("n").alias("n"))
-
-    names, c, d, n, none = pairs.select("lang", "source", "item", "terms"), F.col("c"), F.col("d"), F.col("n"), F.lit(0).cast("long")
-    cells = _cells(both, (c, d, n), (c, none, -n), (none, d, -n), (none, none, n))
-    cells = cells.unionAll(_cells(names.join(own, ["lang", "source"]), (c, none, n), (none, none, -n)))
-    cells = cells.unionAll(_cells(names.join(own.withColumnsRenamed({"source": "item", "c": "d"}), ["lang", "item"]), (none, d, n), (none, none, -n)))
-    cells = cells.unionAll(_cells(names, (none, none, F.col("terms"))))
-
-    numbers = cells.groupBy("lang", "source", "item", "c", "d").agg(F.sum("n").alias("n"))
-    p = _rate(F.col("c"), F.col("size"), F.col("terms"))
-    q = _rate(F.col("d"), F.col("item_size"), F.col("terms"))
-    values = numbers.join(pairs, ["lang", "source", "item"]).withColumn("value", F.col("n") * _added(p, q))
-    return values.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    rates = groups.withColumn("p0", _rate(F.lit(0).cast("long"), F.col("size"), F.col("terms")))
+    alike = terms.groupBy("lang", "counts").agg(F.count("*").alias("n"), F.min("term").alias("term"))
+    entries = alike.select("lang", "term", "n", F.inline("counts")).join(rates, ["lang", "source"]).select(
+        "lang", "term", "n", "source", _rate(F.col("occurrences"), F.col("size"), F.col("terms")).alias("p"), "p0"
+    )
+    vectors = entries.groupBy("lang", "term", "n").agg(F.collect_list(F.struct("source", "p", "p0")).alias("rates"))
+    first = vectors.select("lang", "n", "rates", F.inline("rates"))
+    both = first.select("lang", "n", "source", "p", "p0", F.inline("rates").alias("item", "q", "q0")).where("source <> item")
+
+    other = rates.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
+    pairs = rates.join(other, "lang").where("source <> item").select("lang", "source", "item", "terms", "p0", "q0")
+    own = entries.groupBy("lang", "source", "p").agg(F.sum("n").alias("n"))
+    others = own.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "n")
+
+    n, p, q, p0, q0 = (F.col(c) for c in ("n", "p", "q", "p0", "q0"))
+    lacking = _added(p0, q0)
+    values = [
+        (pairs, F.col("terms") * lacking),
+        (pairs.join(own, ["lang", "source"]), n * (_added(p, q0) - lacking)),
+        (pairs.join(others, ["lang", "item"]), n * (_added(p0, q) - lacking)),
+        (both, n * (_added(p, q) - _added(p, q0) - _added(p0, q) + lacking)),
+    ]
+    summed = [rows.groupBy("lang", "source", "item").agg(F.sum(value).alias("value")) for rows, value in values]
+    return reduce(DataFrame.unionAll, summed).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFrame:
