@@ -17,6 +17,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -63,37 +64,43 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return texts.join(copies, ["lang", "digest"]).select("lang", "text", "copies")
 
 
-def _weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and occurrences of each term per language and source."""
-    names = ["lang", "source", "term", "documents", "occurrences"]
+def _listed(held: dict) -> pa.RecordBatch:
+    """A row for each (language, term) with the sums of its sources."""
+    sums = [(source, *numbers) for sources in held.values() for source, numbers in sources.items()]
+    names = ["source", "documents", "occurrences"]
+    entries = pa.StructArray.from_arrays([pa.array(column) for column in zip(*sums)], names)
+    ends = pa.array([0, *accumulate(map(len, held.values()))], pa.int32())
+    langs, terms = zip(*held)
+    return pa.record_batch([pa.array(langs), pa.array(terms), pa.ListArray.from_arrays(ends, entries)], ["lang", "term", "sums"])
 
-    def summed() -> pa.RecordBatch:
-        rows = [(*group, term, *sums) for group, terms in held.items() for term, sums in terms.items()]
-        return pa.record_batch([pa.array(column) for column in zip(*rows)], names)
 
+def _weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents and occurrences of each term per language and source."""
     held, size = defaultdict(dict), 0
     for batch in batches:
-        for lang, text, copies in zip(batch["lang"], pc.ascii_lower(batch["text"]), batch["copies"]):
-            counts = Counter(TERM.findall(text.as_py()))
-            for copy in copies.as_py():
-                documents, terms = copy["documents"], held[lang.as_py(), copy["source"]]
-                size -= len(terms)
-                for term, times in counts.items():
-                    before = terms.get(term, (0, 0))
-                    terms[term] = before[0] + documents, before[1] + documents * times
-                size += len(terms)
+        for lang, text, copies in zip(batch["lang"].to_pylist(), pc.ascii_lower(batch["text"]), batch["copies"].to_pylist()):
+            for term, times in Counter(TERM.findall(text.as_py())).items():
+                sources = held[lang, term]
+                size -= len(sources)
+                for copy in copies:
+                    documents, occurrences = sources.get(copy["source"], (0, 0))
+                    sources[copy["source"]] = documents + copy["documents"], occurrences + copy["documents"] * times
+                size += len(sources)
             if size >= _HELD:
-                yield summed()
+                yield _listed(held)
                 held, size = defaultdict(dict), 0
     if size:
-        yield summed()
+        yield _listed(held)
 
 
 def term_counts(docs: DataFrame, least: int = 3) -> DataFrame:
     """Terms in at least ``least`` documents of their ``lang``, with ``total``
     occurrences and ``counts``, an array of (source, occurrences) in source order."""
-    counted = distinct_texts(docs).mapInArrow(_weighted, "lang string, source string, term string, documents bigint, occurrences bigint")
-    in_source = counted.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    sums = "array<struct<source: string, documents: bigint, occurrences: bigint>>"
+    counted = distinct_texts(docs).mapInArrow(_weighted, f"lang string, term string, sums {sums}")
+    # Both aggregations keep to the partitions by language and term.
+    parted = counted.repartition("lang", "term").select("lang", "term", F.inline("sums"))
+    in_source = parted.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
     in_lang = in_source.groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"),
         F.sum("occurrences").alias("total"),
