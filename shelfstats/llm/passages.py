@@ -10,8 +10,9 @@ shared stretches are then found and verified shingle by shingle.
 
 A document is first compared with the first one that has the same window.  That
 one may have only a part of what later documents share, so windows outside the
-passages found are looked up again by longer runs of words, and compared with
-all earlier documents that have the run, in few rounds of growing reach.
+passages found are looked up again by longer runs of words.  Of the documents
+with such an open run, the first meets all others; those that then share a
+passage with it are done, and the next ones do the same for the rest.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from shelfstats.llm.text import Words, mixed, parts, rolling
 
 _PAIRS_PER_BLOCK = 1_000
 _AHEAD = 2
-_REACH = 16  # each round compares with so many times more documents of a run
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id bigint, first_word int, end_word int, first_id bigint, similarity double"
 
@@ -269,18 +269,21 @@ def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     keys = loose.groupBy("key").agg(F.max("doc_id").alias("last")).join(later.groupBy("key").agg(F.min("doc_id").alias("least")), "key")
     again = later.join(keys.where("least < last"), "key").where("doc_id <= last")
     runs = stored(_runs(known, again, kind), "passage-runs")
-    order = Window.partitionBy("key").orderBy("doc_id")
-    holders = stored(runs.select("key", "doc_id").distinct().withColumn("rank", F.row_number().over(order)), "run-holders")
-    most, low = holders.agg(F.max("rank")).first()[0] or 0, 1
-    while low < most:
-        earlier = holders.where((F.col("rank") >= low) & (F.col("rank") < low * _REACH)).select("key", F.col("doc_id").alias("first_id"))
-        open_runs = _outside(runs, spans, "first_word", f"first_word + {run}").select("key", "doc_id").distinct()
-        pairs = open_runs.join(earlier, "key").where("first_id < doc_id").select("doc_id", "first_id").distinct()
-        pairs = stored(pairs.join(compared, ["doc_id", "first_id"], "left_anti"), "passage-pairs")
-        new = stored(_verified(known, pairs, kind), "passages")
-        spans, compared = spans.unionByName(stored(_added(new, spans), "passages")), compared.unionByName(pairs)
-        low *= _REACH
-    return spans
+    order, reach = Window.partitionBy("key").orderBy("doc_id"), 1
+    while True:
+        runs = stored(_outside(runs, spans, "first_word", f"first_word + {run}"), "open-runs")
+        holders = runs.select("key", "doc_id").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= reach)
+        # The first holders meet all later ones of their run here, and leave.
+        holders = stored(holders.select("key", F.col("doc_id").alias("first_id")), "run-holders")
+        met = runs.join(holders, "key").where("first_id < doc_id").select("doc_id", "first_id").distinct()
+        pairs = stored(met.join(compared, ["doc_id", "first_id"], "left_anti"), "passage-pairs")
+        runs = runs.join(holders.withColumnRenamed("first_id", "doc_id"), ["key", "doc_id"], "left_anti")
+        if not pairs.isEmpty():
+            new = stored(_verified(known, pairs, kind), "passages")
+            spans, compared = spans.unionByName(stored(_added(new, spans), "passages")), compared.unionByName(pairs)
+        elif runs.isEmpty():
+            return spans
+        reach *= 2
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
