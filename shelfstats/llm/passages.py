@@ -4,15 +4,19 @@ A document is a sequence of word shingles.  For a hash function, each shingle
 is the minimum of all stretches inside one window, bounded by the nearest
 smaller hashes on both sides: the node intervals of a Cartesian tree.  These
 compact windows stand for every stretch of the text, yet there are only about
-two for each least length.  Near-equal passages fall into windows with the same
-minimum for most hash functions, which makes their documents candidates; the
-shared stretches are then found and verified shingle by shingle.
-
-A document is first compared with the first one that has the same window.  That
-one may have only a part of what later documents share, so windows outside the
-passages found are looked up again by longer runs of words.  Of the documents
-with such an open run, the first meets all others; those that then share a
-passage with it are done, and the next ones do the same for the rest.
+two for each least length.
+
+The windows of several hash functions are joined where they overlap by the least
+length.  Each overlap has one minimum per function, the signature of all stretches
+that begin in it.  Two functions together find passages with edits; there are
+several such pairs, as an edit may change one.  All functions together tell
+passages apart that merely contain the same frequent line.
+
+The first document of a signature stands for all others that have it: each is
+compared with that one, shingle by shingle, so pairs grow with the documents and
+not with the square of a group.  A passage repeated word for word has a signature
+of all functions, which no text without most of the passage has.  Of passages with
+the least length and similarity, about one in sixty shares no pair of minima.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.packing import packed, unpacked
@@ -32,19 +36,21 @@ from shelfstats.llm.tables import stored
 from shelfstats.llm.text import Words, mixed, parts, rolling
 
 _PAIRS_PER_BLOCK = 1_000
-_AHEAD = 2
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPANS = "doc_id bigint, first_word int, end_word int, first_id bigint, similarity double"
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """What counts as a repeated passage: least words, similarity over shingles."""
+    """What counts as a repeated passage: least words, similarity over shingles.
+
+    ``hashes`` is the number of hash functions, taken in twos.
+    """
 
     least_words: int = 50
     shingle: int = 5
     similarity: float = 0.8
-    hashes: int = 4
+    hashes: int = 8
 
     @property
     def width(self) -> int:
@@ -55,14 +61,6 @@ class Repeats:
         """Share of shingles that two equally long passages must have in common."""
         return 2 * self.similarity / (1 + self.similarity)
 
-    @property
-    def run_blocks(self) -> int:
-        """Shingles side by side that fit into half of the shortest passage.
-
-        An edit in its middle leaves runs of that length.
-        """
-        return max(1, int(self.standing * self.width / 2) // self.shingle)
-
 
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every ``width`` neighbours."""
@@ -107,79 +105,57 @@ def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [rolling(hashes[a:b], width) if b - a >= width else hashes[:0] for a, b in zip(words.starts[:-1], words.starts[1:])]
 
 
-def _shared_windows(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
-    """``key``, ``doc_id``, ``place`` of windows whose minimum is also another document's.
+def signatures(shingles: np.ndarray, kind: Repeats) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all stretches of the least length, and where the first of each begins.
 
-    The key covers _AHEAD more words than the shingle, as short phrases recur in
-    unrelated texts.
+    Zeros divide texts.  The stretches whose minimum is that of one window begin
+    side by side, so the windows of several functions overlap between the
+    beginnings of any of them.
     """
+    begins, lowest = [], []
+    for salt in range(kind.hashes):
+        values = np.where(shingles > 0, mixed(shingles, salt + 3) | np.uint64(1), np.uint64(0))
+        at, first, _ = compact_windows(values, kind.width)
+        begins.append(np.maximum(first, at - kind.width + 1))
+        lowest.append(values[at])
+    keys, starts = [], []
+    for joined in (*(range(i, min(i + 2, kind.hashes)) for i in range(0, kind.hashes, 2)), range(kind.hashes)):
+        start = np.unique(np.concatenate([begins[i] for i in joined]))
+        key = np.full(len(start), len(joined), np.uint64)
+        for i in joined:
+            key = mixed(key * np.uint64(3) + lowest[i][np.searchsorted(begins[i], start, "right") - 1], i)
+        keys.append(key)
+        starts.append(start)
+    return np.concatenate(keys), np.concatenate(starts)
+
+
+def _shared_signatures(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
+    """``key`` and ``doc_id`` of signatures that another document has too."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            texts = _shingles(batch["text"], kind.shingle)
-            gap = np.zeros(1, np.uint64)
-            row = np.concatenate([np.full(len(t) + 1, i) for i, t in enumerate(texts)])
-            flat = np.concatenate([x for t in texts for x in (t, gap)])
-            ids, keys, owners, places = batch["doc_id"].to_numpy(), [], [], []
-            begin = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-            for salt in range(kind.hashes):
-                values = np.where(flat > 0, mixed(flat, salt + 3) | np.uint64(1), np.uint64(0))
-                at, _, _ = compact_windows(values, kind.width)
-                ahead = flat[np.minimum(at + _AHEAD, len(flat) - 1)]
-                key = mixed(values[at] * np.uint64(3) + ahead, salt)
-                # Of one phrase over and over, the first and last windows tell all that lies around.
-                again = (key[1:] == key[:-1]) & (row[at[1:]] == row[at[:-1]])
-                edge = ~(np.append(again, False) & np.insert(again, 0, False)) if len(at) else np.zeros(0, bool)
-                at, key = at[edge], key[edge]
-                keys.append(key)
-                owners.append(ids[row[at]])
-                places.append((at - begin[row[at]]).astype(np.int32))
-            key = np.concatenate(keys)
-            short = (key >> np.uint64(32)).astype(np.uint32)
-            yield packed(key % np.uint64(buckets), {"keys": short, "docs": np.concatenate(owners), "places": np.concatenate(places)})
+            texts, gap = _shingles(batch["text"], kind.shingle), np.zeros(1, np.uint64)
+            key, start = signatures(np.concatenate([x for t in texts for x in (t, gap)]), kind)
+            row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, "right")
+            _, once = np.unique(mixed(key + row.astype(np.uint64)), return_index=True)
+            key, owner = key[once], batch["doc_id"].to_numpy()[row[once]]
+            yield packed(key % np.uint64(buckets), {"keys": (key >> np.uint64(32)).astype(np.uint32), "docs": owner})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, holder, held_at = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        known, holder = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            bucket, columns = unpacked(batch, {"keys": np.uint32, "docs": np.int64, "places": np.int32})
-            keys, docs_, places = (bucket << 32) + columns["keys"], columns["docs"], columns["places"]
+            bucket, columns = unpacked(batch, {"keys": np.uint32, "docs": np.int64})
+            keys, owners = (bucket << 32) + columns["keys"], columns["docs"]
             known, where = np.unique(np.concatenate((known, keys)), return_index=True)
-            holder, held_at = np.concatenate((holder, docs_))[where], np.concatenate((held_at, places))[where]
+            holder = np.concatenate((holder, owners))[where]
             at = np.searchsorted(known, keys)
-            other = holder[at] != docs_
+            other = holder[at] != owners
             held = np.unique(at[other])
-            rows = ((keys[other], known[held]), (docs_[other], holder[held]), (places[other], held_at[held]))
-            yield pa.record_batch([pa.array(np.concatenate(r)) for r in rows], ["key", "doc_id", "place"])
+            rows = ((keys[other], known[held]), (owners[other], holder[held]))
+            yield pa.record_batch([pa.array(np.concatenate(r)) for r in rows], ["key", "doc_id"])
 
-    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary, places binary")
-    return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, doc_id bigint, place int")
-
-
-def _runs(docs: DataFrame, windows: DataFrame, kind: Repeats) -> DataFrame:
-    """``key``, ``doc_id``, ``first_word`` of runs of words around the windows' minima.
-
-    Their starts are a shingle apart, so that any stretch around the minimum
-    that is a shingle longer than a run has one.
-    """
-    steps = np.arange(kind.run_blocks) * kind.shingle
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
-            ids, keys, owners, firsts = batch["doc_id"].to_numpy(), [], [], []
-            for doc, text, places in zip(ids, _shingles(batch["text"], kind.shingle), batch["places"]):
-                first = np.unique(np.subtract.outer(places.values.to_numpy(), steps))
-                first = first[(first >= 0) & (first + steps[-1] < len(text))]
-                key = np.zeros(len(first), np.uint64)
-                for step in steps:
-                    key = mixed(key * np.uint64(3) + text[first + step])
-                keys.append(key.view(np.int64))
-                firsts.append(first.astype(np.int32))
-                owners.append(np.full(len(first), doc))
-            if keys:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (keys, owners, firsts)], ["key", "doc_id", "first_word"])
-
-    places = windows.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    return docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(keyed, "key bigint, doc_id bigint, first_word int")
+    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary")
+    return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, doc_id bigint")
 
 
 def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int, int, float]]:
@@ -199,15 +175,25 @@ def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int
     return [(a, b + kind.shingle - 1, float(n / (2 * (b - a) - n))) for a, b in found if b - a >= kind.width for n in [count[b] - count[a]]]
 
 
+def _widest(spans: list[tuple]) -> list[tuple]:
+    """The spans of one document that lie in no other; of equal ones, that of the first document."""
+    kept, reach = [], -1
+    for span in sorted(spans, key=lambda s: (s[1], -s[2], s[3])):
+        if span[2] > reach:
+            kept.append(span)
+            reach = span[2]
+    return kept
+
+
 def _blocks(pairs: DataFrame) -> DataFrame:
-    """Pairs with the ``block`` that verifies them.
+    """Pairs with the ``block`` that verifies them, one for all pairs of a document.
 
     Documents that repeat the same first one come together, so that its text is
     sent once; where they are too many, they are split.
     """
     blocks = 1 + pairs.count() // _PAIRS_PER_BLOCK
-    homes = pairs.groupBy("doc_id").agg(F.min("first_id").alias("home"))
-    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / _PAIRS_PER_BLOCK).alias("parts"))
+    homes = pairs.groupBy("doc_id").agg(F.min("first_id").alias("home"), F.count("*").alias("pairs"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum("pairs") / _PAIRS_PER_BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     block = F.pmod(F.xxhash64("home", part), F.lit(blocks)).alias("block")
     return pairs.join(homes.join(sizes, "home").select("doc_id", block), "doc_id")
@@ -220,11 +206,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
 
     def verified(texts: pa.Table, pairs: pa.Table) -> pa.Table:
         shingles = dict(zip(texts["doc_id"].to_pylist(), _shingles(texts["text"].combine_chunks(), kind.shingle)))
-        rows = [
-            (doc, a, b, other, share)
-            for doc, other in zip(pairs["doc_id"].to_pylist(), pairs["first_id"].to_pylist())
-            for a, b, share in _spans(shingles[doc], shingles[other], kind)
-        ]
+        found: dict[int, list[tuple]] = {}
+        for doc, other in zip(pairs["doc_id"].to_pylist(), pairs["first_id"].to_pylist()):
+            found.setdefault(doc, []).extend((doc, a, b, other, share) for a, b, share in _spans(shingles[doc], shingles[other], kind))
+        rows = [span for spans in found.values() for span in _widest(spans)]
         names, types = ["doc_id", "first_word", "end_word", "first_id", "similarity"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names)
 
@@ -232,21 +217,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
     return texts.groupBy("side").cogroup(placed.groupBy("block")).applyInArrow(verified, _SPANS)
 
 
-def _outside(places: DataFrame, spans: DataFrame, first: str, end: str) -> DataFrame:
-    """The places whose words from ``first`` to ``end`` are in no single span of their document."""
-    spans = spans.select(F.col("doc_id").alias("_doc"), F.col("first_word").alias("_from"), F.col("end_word").alias("_to")).distinct()
-    return places.join(spans, F.expr(f"doc_id = _doc and _from <= {first} and _to >= {end}"), "left_anti")
-
-
-def _added(new: DataFrame, spans: DataFrame) -> DataFrame:
-    """New spans that are in no known one, nor in a longer or earlier document's new one."""
-    new = _outside(new, spans, "first_word", "end_word")
-    wider = new.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "first_word", "end_word", "first_id")))
-    inside = "doc_id = _doc_id and _first_word <= first_word and _end_word >= end_word"
-    less = "(_end_word - _first_word > end_word - first_word or _first_id < first_id)"
-    return new.join(wider, F.expr(f"{inside} and {less}"), "left_anti")
-
-
 def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     """The passages of each document that a document of smaller ``doc_id`` has too.
 
@@ -257,33 +227,10 @@ def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     """
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     buckets = 16 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 20_000_000
-    windows = stored(_shared_windows(known, kind, buckets), "shared-windows")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    later = windows.join(first, "key").where("doc_id <> first_id")
-    compared = stored(later.select("doc_id", "first_id").distinct(), "passage-pairs")
-    spans = stored(_verified(known, compared, kind), "passages")
-
-    # Windows whose first document does not have all that is around them, and the others of the same key.
-    run = kind.run_blocks * kind.shingle
-    loose = _outside(later, spans, f"greatest(0, place - {run - kind.shingle})", f"place + {run}")
-    keys = loose.groupBy("key").agg(F.max("doc_id").alias("last")).join(later.groupBy("key").agg(F.min("doc_id").alias("least")), "key")
-    again = later.join(keys.where("least < last"), "key").where("doc_id <= last")
-    runs = stored(_runs(known, again, kind), "passage-runs")
-    order, reach = Window.partitionBy("key").orderBy("doc_id"), 1
-    while True:
-        runs = stored(_outside(runs, spans, "first_word", f"first_word + {run}"), "open-runs")
-        holders = runs.select("key", "doc_id").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= reach)
-        # The first holders meet all later ones of their run here, and leave.
-        holders = stored(holders.select("key", F.col("doc_id").alias("first_id")), "run-holders")
-        met = runs.join(holders, "key").where("first_id < doc_id").select("doc_id", "first_id").distinct()
-        pairs = stored(met.join(compared, ["doc_id", "first_id"], "left_anti"), "passage-pairs")
-        runs = runs.join(holders.withColumnRenamed("first_id", "doc_id"), ["key", "doc_id"], "left_anti")
-        if not pairs.isEmpty():
-            new = stored(_verified(known, pairs, kind), "passages")
-            spans, compared = spans.unionByName(stored(_added(new, spans), "passages")), compared.unionByName(pairs)
-        elif runs.isEmpty():
-            return spans
-        reach *= 2
+    shared = stored(_shared_signatures(known, kind, buckets), "shared-signatures")
+    first = shared.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    pairs = shared.join(first, "key").where("doc_id <> first_id").select("doc_id", "first_id").distinct()
+    return _verified(known, stored(pairs, "passage-pairs"), kind)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -12,11 +12,20 @@ import pyarrow.compute as pc
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def parts(batches: Iterator[pa.RecordBatch], texts: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in slices, which bounds the memory that their words take."""
+def parts(batches: Iterator[pa.RecordBatch], texts: int = 1000, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, which bounds the memory that their words take.
+
+    A slice has at most ``texts`` rows, and ends with the row that takes its
+    texts to ``size`` bytes.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, texts):
-            yield batch.slice(at, texts)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size)) + 1
+            end = min(at + texts, full, batch.num_rows)
+            yield batch.slice(at, end - at)
+            at = end
         pa.default_memory_pool().release_unused()
 
 

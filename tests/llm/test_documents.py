@@ -165,3 +165,38 @@ def test_empty_tables_give_no_rows(empty):
         passages.repeated_passages(empty), bpe.encode_documents(empty, TOKENIZER), language.identify_languages(empty, model),
     )
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_edited_passages_among_unrelated_texts_with_a_frequent_line(spark):
+    """Made-up texts: all hold one line of 28 words, and pairs of them share an edited passage around it."""
+    pick = random.Random(8)
+    prose = lambda n: [f"w{pick.randrange(9000)}" for _ in range(n)]
+    line, texts, expected = prose(28), [], set()
+    for i in range(120):
+        passage = prose(20) + line + prose(25)
+        copy = list(passage)
+        if i % 2:
+            copy[pick.choice([5, 60])] = "edited"
+        expected.add(2 * i + 1)
+        texts += [prose(30) + passage + prose(9), prose(12) + copy + prose(40)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["first_id"]) for r in passages.repeated_passages(table).collect()}
+    assert found <= {(i, i - 1) for i in expected}
+    assert len(found) >= 0.95 * len(expected)
+
+
+def test_signatures_cover_every_stretch():
+    kind = passages.Repeats(least_words=9, shingle=2, hashes=4)
+    values = np.random.default_rng(3).integers(1, 30, 400).astype(np.uint64)
+    values[[50, 57, 200]] = 0
+    salted = [np.where(values > 0, passages.mixed(values, i + 3) | np.uint64(1), 0) for i in range(4)]
+    stretches = [s for s in range(len(values) - kind.width + 1) if values[s : s + kind.width].all()]
+    minima = [tuple(int(v[s : s + kind.width].min()) for v in salted) for s in stretches]
+    keys, starts = passages.signatures(values, kind)
+    whole = starts[np.flatnonzero(np.diff(starts.astype(np.int64)) < 0)[-1] + 1 :]
+    changed = [s for k, s in enumerate(stretches) if not k or stretches[k - 1] != s - 1 or minima[k] != minima[k - 1]]
+    assert set(changed) <= set(whole.tolist()) <= set(stretches)
+    by_minima = {}
+    for key, start in zip(keys[-len(whole) :].tolist(), whole.tolist()):
+        assert by_minima.setdefault(minima[stretches.index(start)], key) == key
+    assert len(set(by_minima.values())) == len(by_minima)
