@@ -129,8 +129,12 @@ def signatures(shingles: np.ndarray, kind: Repeats) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(starts)
 
 
-def _shared_signatures(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
-    """``key`` and ``doc_id`` of signatures that another document has too."""
+def _sharing(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
+    """Documents with a signature that the document ``first_id`` has too.
+
+    Each bucket of signatures is read in order of documents and keeps the
+    smallest ``doc_id`` of each one only, however many documents have it.
+    """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
@@ -139,23 +143,25 @@ def _shared_signatures(docs: DataFrame, kind: Repeats, buckets: int) -> DataFram
             row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, "right")
             _, once = np.unique(mixed(key + row.astype(np.uint64)), return_index=True)
             key, owner = key[once], batch["doc_id"].to_numpy()[row[once]]
-            yield packed(key % np.uint64(buckets), {"keys": (key >> np.uint64(32)).astype(np.uint32), "docs": owner})
+            rows = packed(key % np.uint64(buckets), {"keys": (key >> np.uint64(32)).astype(np.uint32), "docs": owner})
+            yield rows.append_column("least", pa.array(np.full(rows.num_rows, batch["doc_id"].to_numpy().min())))
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, holder = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             bucket, columns = unpacked(batch, {"keys": np.uint32, "docs": np.int64})
-            keys, owners = (bucket << 32) + columns["keys"], columns["docs"]
-            known, where = np.unique(np.concatenate((known, keys)), return_index=True)
-            holder = np.concatenate((holder, owners))[where]
-            at = np.searchsorted(known, keys)
-            other = holder[at] != owners
-            held = np.unique(at[other])
-            rows = ((keys[other], known[held]), (owners[other], holder[held]))
-            yield pa.record_batch([pa.array(np.concatenate(r)) for r in rows], ["key", "doc_id"])
+            keys, owners = np.concatenate((known, (bucket << 32) + columns["keys"])), np.concatenate((first, columns["docs"]))
+            order = np.lexsort((owners, keys))
+            keys, owners = keys[order], owners[order]
+            known, begin, uses = np.unique(keys, return_index=True, return_counts=True)
+            first = owners[begin]
+            pairs = pd.DataFrame({"doc_id": owners, "first_id": np.repeat(first, uses)})
+            pairs = pairs[pairs["doc_id"] != pairs["first_id"]].drop_duplicates()
+            yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
-    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary")
-    return keyed.repartition(buckets, "bucket").mapInArrow(shared, "key bigint, doc_id bigint")
+    keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary, least bigint")
+    placed = keyed.repartition(buckets, "bucket").sortWithinPartitions("least", "bucket")
+    return placed.mapInArrow(met, "doc_id bigint, first_id bigint").distinct()
 
 
 def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int, int, float]]:
@@ -227,10 +233,7 @@ def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:
     """
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     buckets = 16 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 20_000_000
-    shared = stored(_shared_signatures(known, kind, buckets), "shared-signatures")
-    first = shared.groupBy("key").agg(F.min("doc_id").alias("first_id"))
-    pairs = shared.join(first, "key").where("doc_id <> first_id").select("doc_id", "first_id").distinct()
-    return _verified(known, stored(pairs, "passage-pairs"), kind)
+    return _verified(known, stored(_sharing(known, kind, buckets), "passage-pairs"), kind)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
