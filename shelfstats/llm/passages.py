@@ -15,8 +15,10 @@ passages apart that merely contain the same frequent line.
 The first document of a signature stands for all others that have it: each is
 compared with that one, shingle by shingle, so pairs grow with the documents and
 not with the square of a group.  A passage repeated word for word has a signature
-of all functions, which no text without most of the passage has.  Of passages with
-the least length and similarity, about one in sixty shares no pair of minima.
+of all functions, which few texts without most of the passage have.  Of passages
+with the least length and similarity, about one in sixty shares no pair of minima.
+An edited copy is also missed if earlier documents without the passage come first
+for every signature that it shares.
 """
 
 from __future__ import annotations
