@@ -139,6 +139,30 @@ def income_band_prices(dataset: DataFrame) -> DataFrame:
     )
 
 
+def availability_by_income(clean: DataFrame, geocoded_stores: DataFrame, rates: DataFrame) -> DataFrame:
+    """Product choice and stock-outs per category and household income band.
+
+    Rows are reduced to stores before they meet ZIPs and incomes.  Choice is the
+    mean over stores, whatever their number of rows; the out-of-stock share is
+    over rows.  Stores without a ZIP or census row are left out, and an unknown
+    income counts as 0.
+    """
+    out = F.upper(F.trim("stock_level")) == "TEMPORARILY_OUT_OF_STOCK"
+    stores = clean.groupBy("location_id", "product_category").agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("brand").alias("brands"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(out).alias("out_rows"),
+    )
+    incomes = rates.select("zip_code", income_band(F.coalesce("median_household_income", F.lit(0))).alias("income_band"))
+    return attach_zip(stores, geocoded_stores).join(incomes, "zip_code").groupBy("product_category", "income_band").agg(
+        F.count_distinct("location_id").alias("stores"),
+        F.avg("products").alias("products_per_store"),
+        F.avg("brands").alias("brands_per_store"),
+        (F.sum("out_rows") / F.sum("rows")).alias("out_of_stock_share"),
+    )
+
+
 def promo_runs(clean: DataFrame) -> DataFrame:
     """Runs of consecutive promoted observations of a product at a store.
 

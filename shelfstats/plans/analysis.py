@@ -243,6 +243,11 @@ def state_prices(spark: SparkSession, folder: str) -> DataFrame:
     return state_ops.state_prices(dataset_stages(spark, folder, lazy=True).zip_prices, read_table(spark, folder, "zip_states"))
 
 
+def availability_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Product choice and stock-outs of stores in poorer and richer ZIPs."""
+    return trend_ops.availability_by_income(clean_table(spark, folder), _geocoded(spark, folder), _census(spark, folder))
+
+
 def price_demographics_regression(spark: SparkSession, folder: str) -> DataFrame:
     """How ZIP prices vary with income, poverty, race and education together."""
     columns = ["product_category", "avg_price", *REGRESSION_COLUMNS]
