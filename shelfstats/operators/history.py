@@ -37,13 +37,14 @@ def store_assortment(log: DataFrame, landed: DataFrame) -> DataFrame:
 
     ``landed`` has observation rows that the ``log`` lacks, loaded after it.  Text
     comes from a pair's last sighting, nulls included.  A pair is new if the log
-    has no row of it.  Each task first reduces its rows to one per pair.
+    has no row of it.  Rows are shuffled by pair before they are grouped: choosing a
+    text sorts the rows of a task, which would otherwise be those of a whole file split.
     """
     text = ["brand", "description", "size"]
     columns = ["product_id", pad_id("location_id").alias("location_id"), *text, "date_retrieved", "ingest_seq"]
     rows = log.select(*columns, F.lit(False).alias("_landed")).unionAll(landed.select(*columns, F.lit(True).alias("_landed")))
     order = F.struct("_landed", "ingest_seq")
-    pairs = rows.groupBy("location_id", "product_id").agg(
+    pairs = rows.repartition("location_id", "product_id").groupBy("location_id", "product_id").agg(
         F.max_by(F.struct(*text), order).alias("_last"),
         F.min("date_retrieved").alias("first_seen"),
         F.max("date_retrieved").alias("last_seen"),
