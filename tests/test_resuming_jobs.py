@@ -86,3 +86,12 @@ def test_discovery_and_cycles_continue(spark, small, tmp_path):
     after = acquisition.refresh_cycle(spark, small, last, state=state)
     assert fetched
     assert {r[0] for r in after.where(F.col("last_retrieved_date") >= before).select("location_id").collect()} >= fetched
+
+
+def test_a_merge_writes_each_folder_from_one_shuffle(spark, tiny, tmp_path):
+    table = str(tmp_path / "clean")
+    merge_clean_batch(read_table(spark, tiny, "price_observations"), table)
+    files = spark.read.parquet(table).select(F.input_file_name().alias("file"), "product_id", "location_id")
+    # One file for each value of the hash that the shuffle dealt the pairs by.
+    assert files.groupBy("product_id", "location_id").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+    assert files.select("file").distinct().count() <= 64
