@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm.components import connected_components
 from shelfstats.llm.packing import packed, unpacked
-from shelfstats.llm.tables import stored
+from shelfstats.llm.tables import split_by_ids, stored
 from shelfstats.llm.text import Words, mixed, parts, rolling
 
 FRAGMENTS = 16
@@ -230,10 +230,12 @@ def join_similar(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFra
     buckets = 16 + (described.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_BUCKET
     shared = stored(_shared_fragments(known, threshold, buckets), "shared-fragments")
     chosen = sets.join(shared.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"))
+    chosen = stored(chosen.distinct(), "compared-documents")
     first = shared.groupBy("key").agg(F.min("node").alias("b"))
     families = connected_components(shared.join(first, "key").select(F.col("node").alias("a"), "b"))
     families = stored(families.withColumnRenamed("component", "family"), "families")
-    members = _members(known.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), threshold)
+    possible, _ = split_by_ids(known.select("doc_id", "text"), chosen)
+    members = _members(possible.join(chosen, "doc_id"), threshold)
     components = connected_components(_links(members, families, threshold))
     grouped = stored(
         sets.join(components, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")), "grouped"

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfstats.llm import bpe, hidden_markov, jaccard_join, language, licenses, mixing, passages, sharding
+from shelfstats.llm.tables import split_by_ids
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, part string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -200,3 +202,19 @@ def test_signatures_cover_every_stretch():
     for key, start in zip(keys[-len(whole) :].tolist(), whole.tolist()):
         assert by_minima.setdefault(minima[stretches.index(start)], key) == key
     assert len(set(by_minima.values())) == len(by_minima)
+
+
+def test_rows_are_split_by_ids_without_a_shuffle(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).unionAll(spark.createDataFrame([(None, "x")], "doc_id long, text string"))
+    possible, others = split_by_ids(docs, docs.where("doc_id % 10 = 3").select("doc_id"))
+    maybe, sure = ([r["doc_id"] for r in part.collect()] for part in (possible, others))
+    assert sorted(maybe + sure) == list(range(20_000))
+    assert set(range(3, 20_000, 10)) <= set(maybe) and len(maybe) < 4_000
+    assert "SortMergeJoin" not in others._jdf.queryExecution().toString()
+
+
+def test_one_document_of_each_group_of_copies_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(5, text), (3, text), (9, text + " more"), (7, "quite another text of some words"), (7, "quite another text of some words"), (None, "no id"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_similar(spark, docs, "").collect()) == [3, 7, 8]
