@@ -28,6 +28,20 @@ def test_csv_reader_keeps_zeros_and_nulls_na_tokens(spark, tmp_path):
     assert rows[1][1:] == (None, None, None)
 
 
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    path, limit = tmp_path / "stores.csv", "spark.sql.files.maxPartitionBytes"
+    lines = ["location_id,store_name", *(f'"{n:08}","Store ""{n}"", north"' for n in range(20_000))]
+    path.write_text("\n".join(lines) + "\n")
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50000")
+    try:
+        df = read_csv_table(spark, str(path), schemas.STORES)
+        assert df.rdd.getNumPartitions() > 5
+        assert sorted(tuple(r) for r in df.select("location_id", "store_name").collect()) == [(f"{n:08}", f'Store "{n}", north') for n in range(20_000)]
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_missing_csv_is_empty(spark, tmp_path):
     assert read_csv_table(spark, str(tmp_path / "absent"), schemas.STORES).count() == 0
 
