@@ -7,13 +7,15 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfstats.llm import bpe, hidden_markov, jaccard_join, language, licenses, mixing, passages, sharding
-from shelfstats.llm.tables import split_by_ids
+from shelfstats.llm.tables import split_by_ids, stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, part string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -204,6 +206,20 @@ def test_signatures_cover_every_stretch():
     assert len(set(by_minima.values())) == len(by_minima)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes]), pa.array([batch.num_rows])], ["size", "rows"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('word ', 2000) as text")
+    batches = stored(texts.mapInArrow(sizes, "size bigint, rows bigint"), "batch-sizes").collect()
+    assert sum(r["rows"] for r in batches) == 3000
+    assert max(r["size"] for r in batches) < 10_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_rows_are_split_by_ids_without_a_shuffle(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text")).unionAll(spark.createDataFrame([(None, "x")], "doc_id long, text string"))
     possible, others = split_by_ids(docs, docs.where("doc_id % 10 = 3").select("doc_id"))
