@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.packing import packed, unpacked
-from shelfstats.llm.tables import stored
+from shelfstats.llm.tables import small_batches, stored
 from shelfstats.llm.text import Words
 
 CLASSES = 8192  # the end of a text is one class more
@@ -206,7 +206,8 @@ def _summed(blocks: DataFrame, height: int, states: int, count) -> np.ndarray:
 
     names = [f"c{k}" for k in range(states)]
     rows = blocks.mapInArrow(partial, ", ".join(["line bigint", *(f"{n} double" for n in names)]))
-    table = rows.groupBy("line").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
+    with small_batches(blocks.sparkSession):
+        table = rows.groupBy("line").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
     out = np.zeros((height, states))
     out[table["line"]] = table[names]
     return out
