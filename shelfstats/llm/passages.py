@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.packing import packed, unpacked
-from shelfstats.llm.tables import stored
+from shelfstats.llm.tables import split_by_ids, stored
 from shelfstats.llm.text import Words, mixed, parts, rolling
 
 _PAIRS_PER_BLOCK = 1_000
@@ -221,7 +221,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
         names, types = ["doc_id", "first_word", "end_word", "first_id", "similarity"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names)
 
-    texts = docs.join(needed, "doc_id").select("side", "doc_id", "text")
+    possible, _ = split_by_ids(docs, needed.select("doc_id"))
+    texts = possible.join(needed, "doc_id").select("side", "doc_id", "text")
     return texts.groupBy("side").cogroup(placed.groupBy("block")).applyInArrow(verified, _SPANS)
 
 
