@@ -3,9 +3,9 @@
 Each micro-batch is upserted into the cleaned observation table (see
 ``merge``), which always equals a full clean of everything loaded so far,
 including days whose earlier-loaded row arrives late.  Statistics are then
-recomputed, with the batch operators, for the product-store pairs the
-micro-batch touched only, and stored in a changelog under the micro-batch
-id.  A touched pair that has no statistics is recorded with nulls.  The
+recomputed, with the batch operators, from the folders that hold the
+product-store pairs the micro-batch touched, and stored for those pairs in a
+changelog under the micro-batch id.  A touched pair that has no statistics is recorded with nulls.  The
 current statistics are each pair's rows from its latest micro-batch, so
 statistics that disappeared hide the older ones.
 
@@ -36,8 +36,8 @@ def update_product_stats(batch: DataFrame, clean_table: str, changelog_path: str
     merge_clean_batch(batch, clean_table)
     touched = batch.select("product_id", pad_id("location_id").alias("location_id")).distinct()
     buckets = [r[0] for r in touched.select(pair_bucket()).distinct().collect()]
-    current = read_clean_table(spark, clean_table, buckets).join(touched, PAIR_KEYS, "left_semi")
-    stats = touched.join(product_stats(current), PAIR_KEYS, "left").select(*OUTPUT_COLUMNS)
+    current = product_stats(read_clean_table(spark, clean_table, buckets))
+    stats = touched.join(current, PAIR_KEYS, "left").select(*OUTPUT_COLUMNS)
     stats.write.mode("overwrite").parquet(f"{changelog_path.rstrip('/')}/batch_id={batch_id}")
 
 
