@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.llm.packing import packed, unpacked
+from shelfstats.llm.packing import pack_texts, packed, unpack_texts, unpacked
 from shelfstats.llm.tables import split_by_ids, stored
 from shelfstats.llm.text import Words, mixed, parts, rolling
 
@@ -208,12 +208,16 @@ def _blocks(pairs: DataFrame) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
-    """The passages of each pair's ``doc_id`` that its ``first_id`` has too."""
+    """The passages of each pair's ``doc_id`` that its ``first_id`` has too.
+
+    Texts are shuffled twice, to find their blocks and to meet there, so they
+    travel compressed.
+    """
     placed = stored(_blocks(pairs), "passage-blocks")
     needed = placed.select(F.col("block").alias("side"), F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
 
     def verified(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        shingles = dict(zip(texts["doc_id"].to_pylist(), _shingles(texts["text"].combine_chunks(), kind.shingle)))
+        shingles = dict(zip(texts["doc_id"].to_pylist(), _shingles(unpack_texts(texts), kind.shingle)))
         found: dict[int, list[tuple]] = {}
         for doc, other in zip(pairs["doc_id"].to_pylist(), pairs["first_id"].to_pylist()):
             found.setdefault(doc, []).extend((doc, a, b, other, share) for a, b, share in _spans(shingles[doc], shingles[other], kind))
@@ -222,8 +226,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, kind: Repeats) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)], names)
 
     possible, _ = split_by_ids(docs, needed.select("doc_id"))
-    texts = possible.join(needed, "doc_id").select("side", "doc_id", "text")
-    return texts.groupBy("side").cogroup(placed.groupBy("block")).applyInArrow(verified, _SPANS)
+    texts = pack_texts(possible).join(needed, "doc_id").select("side", "doc_id", "size", "text")
+    return stored(texts.groupBy("side").cogroup(placed.groupBy("block")).applyInArrow(verified, _SPANS), "passages")
 
 
 def repeated_passages(docs: DataFrame, kind: Repeats = Repeats()) -> DataFrame:

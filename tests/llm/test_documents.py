@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfstats.llm import bpe, hidden_markov, jaccard_join, language, licenses, mixing, passages, sharding
+from shelfstats.llm.packing import pack_texts, unpack_texts
 from shelfstats.llm.tables import split_by_ids, stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, part string"
@@ -125,6 +126,13 @@ def test_passages_that_the_first_holder_of_their_words_lacks(spark):
     assert {tuple(r)[:4] for r in passages.repeated_passages(table).collect()} == {(2, 40, 95, 1)}
 
 
+def test_texts_travel_compressed_and_come_back_whole(docs):
+    known = docs.where("text is not null")
+    rows = pack_texts(known).toArrow()
+    assert dict(zip(rows["doc_id"].to_pylist(), unpack_texts(rows).to_pylist())) == {r["doc_id"]: r["text"] for r in known.collect()}
+    assert sum(map(len, rows["text"].to_pylist())) < 0.6 * sum(rows["size"].to_pylist())
+
+
 def test_passages_with_edits_close_together():
     for runs, gaps in (((37, 2, 39), (5, 4)), ((38, 1, 50), (5, 5)), ((60,), ()), ((20, 20), (9,)), ((), ())):
         standing = [x for n, gap in zip(runs, (*gaps, 0)) for x in [True] * n + [False] * gap]
