@@ -131,11 +131,17 @@ def signatures(shingles: np.ndarray, kind: Repeats) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(starts)
 
 
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Each ``bucket`` alone in a partition, in order of ``least``."""
+    return rows.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("least")
+
+
 def _sharing(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
     """Documents with a signature that the document ``first_id`` has too.
 
-    Each bucket of signatures is read in order of documents and keeps the
-    smallest ``doc_id`` of each one only, however many documents have it.
+    Each bucket of signatures has a partition of its own, is read in order of
+    documents and keeps the smallest ``doc_id`` of each signature only, however
+    many documents have it.
     """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +163,13 @@ def _sharing(docs: DataFrame, kind: Repeats, buckets: int) -> DataFrame:
             keys, owners = keys[order], owners[order]
             known, begin, uses = np.unique(keys, return_index=True, return_counts=True)
             first = owners[begin]
-            pairs = pd.DataFrame({"doc_id": owners, "first_id": np.repeat(first, uses)})
-            pairs = pairs[pairs["doc_id"] != pairs["first_id"]].drop_duplicates()
+            others = np.repeat(first, uses)
+            later = owners != others
+            pairs = pd.DataFrame({"doc_id": owners[later], "first_id": others[later]}).drop_duplicates()
             yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
     keyed = docs.mapInArrow(sent, "bucket bigint, keys binary, docs binary, least bigint")
-    placed = keyed.repartition(buckets, "bucket").sortWithinPartitions("least", "bucket")
-    return placed.mapInArrow(met, "doc_id bigint, first_id bigint").distinct()
+    return _by_bucket(keyed, buckets).mapInArrow(met, "doc_id bigint, first_id bigint").distinct()
 
 
 def _spans(text: np.ndarray, other: np.ndarray, kind: Repeats) -> list[tuple[int, int, float]]:

@@ -133,6 +133,13 @@ def test_texts_travel_compressed_and_come_back_whole(docs):
     assert sum(map(len, rows["text"].to_pylist())) < 0.6 * sum(rows["size"].to_pylist())
 
 
+def test_each_bucket_of_signatures_has_a_partition_of_its_own(spark):
+    rows = spark.range(120).selectExpr("id % 40 as bucket", "120 - id as least")
+    parts = passages._by_bucket(rows, 40).rdd.glom().collect()
+    assert [[r["bucket"] for r in p] for p in parts] == [[k] * 3 for k in range(40)]
+    assert all(p == sorted(p, key=lambda r: r["least"]) for p in parts)
+
+
 def test_passages_with_edits_close_together():
     for runs, gaps in (((37, 2, 39), (5, 4)), ((38, 1, 50), (5, 5)), ((60,), ()), ((20, 20), (9,)), ((), ())):
         standing = [x for n, gap in zip(runs, (*gaps, 0)) for x in [True] * n + [False] * gap]
