@@ -33,7 +33,7 @@ _ENDING = 4
 _STRETCH = 32
 _STRETCHES_AT_ONCE = 8192
 _TEXTS_PER_BLOCK = 2500
-_WORDS_PER_BUCKET = 20_000_000
+_WORDS_PER_BUCKET = 5_000_000  # a task holds the words of one bucket several times over
 _UNSEEN = 0.1
 _BLOCK = "block bigint, doc_ids array<bigint>, training binary, lengths binary, words binary, classes binary, hashes binary"
 
@@ -108,6 +108,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
             yield row["block"], Block(row)
 
 
+def _buckets(words: int) -> int:
+    """The number of buckets that count so many words."""
+    return 8 + words // _WORDS_PER_BUCKET
+
+
 def word_counts(blocks: DataFrame, buckets: int) -> DataFrame:
     """For each block its words (``slots``) with their counts in all training texts.
 
@@ -238,7 +243,7 @@ def score_documents(docs: DataFrame, states: int = 8, rounds: int = 6) -> DataFr
     blocks = stored(encode_blocks(docs), "text-blocks")
     used = _summed(blocks, CLASSES + 1, 1, lambda b: np.bincount(b.classes[np.repeat(b.training, b.lengths + 1)], minlength=CLASSES + 1)[:, None])[:, 0]
     seen, ends = int(used.sum()), int(used[CLASSES])
-    counts = stored(word_counts(blocks, 8 + seen // _WORDS_PER_BUCKET), "word-counts")
+    counts = stored(word_counts(blocks, _buckets(seen)), "word-counts")
     known = np.zeros(CLASSES)
     for row in counts.where("block is null").select("counts").toLocalIterator():
         known += np.frombuffer(row["counts"], np.int64)

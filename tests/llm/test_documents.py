@@ -133,6 +133,10 @@ def test_texts_travel_compressed_and_come_back_whole(docs):
     assert sum(map(len, rows["text"].to_pylist())) < 0.6 * sum(rows["size"].to_pylist())
 
 
+def test_no_task_counts_more_than_five_million_words():
+    assert all(words <= 5_000_000 * hidden_markov._buckets(words) for words in (10**6, 10**8, 10**10))
+
+
 def test_each_bucket_of_signatures_has_a_partition_of_its_own(spark):
     rows = spark.range(120).selectExpr("id % 40 as bucket", "120 - id as least")
     parts = passages._by_bucket(rows, 40).rdd.glom().collect()
